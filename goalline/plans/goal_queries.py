@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from goalline.operators import goals as g
+from goalline.operators import stream_health as sh
 from goalline.sources.tables import goal_archive, goal_records, match_results
 
 # Leagues of the dashboard filter's default selection: a name and a code.
@@ -74,3 +74,15 @@ def approx_distinct_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_goal_minute_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.approx_goal_minute_quantiles(goal_archive(spark, data_dir))
+
+
+def hot_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sh.hot_partition_keys(goal_records(spark, data_dir))
+
+
+def late_goal_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sh.late_goal_arrivals(goal_records(spark, data_dir))
+
+
+def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sh.approx_arrival_delay_quantiles(goal_records(spark, data_dir))
