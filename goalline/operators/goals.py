@@ -192,7 +192,11 @@ def enrich_goals(goals: DataFrame, m: DataFrame) -> DataFrame:
     The lookup side has one row per key, so the left join never multiplies
     goals; adaptive execution splits a hot goal key across tasks.
     """
-    lookup = match_lookup(m)
+    return enrich_goals_with_lookup(goals, match_lookup(m))
+
+
+def enrich_goals_with_lookup(goals: DataFrame, lookup: DataFrame) -> DataFrame:
+    """enrich_goals against a prepared match lookup (see match_lookup)."""
     keyed = goals.withColumn("_key", goal_join_key(goals))
     joined = keyed.join(lookup, "_key", "left")
     return joined.select(

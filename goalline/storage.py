@@ -36,3 +36,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint in the shared folder (never a local checkpoint)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as Parquet to a fresh folder under the shared folder and read
+    it back. Unlike a checkpoint this also resets the optimizer's size
+    estimates, which matters in loops whose joins would otherwise multiply
+    the estimates round after round."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

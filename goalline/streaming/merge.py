@@ -1,0 +1,96 @@
+"""Keyed upserts into partitioned Parquet stores, one micro-batch at a time.
+
+Plain Parquet has no MERGE, so a batch rewrites only the partitions it
+touches: rows already stored for the batch's keys are looked up, resolved
+against the batch, and the affected partitions are rewritten with dynamic
+partition overwrite. Replaying a batch after a failure recomputes the same
+partitions from the store, so the result is the same (the resolution is
+idempotent). Work per batch grows with the touched partitions, not with the
+whole store.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from goalline.storage import cut_lineage
+
+
+def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The store at `path`, or None before its first batch."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.inputFiles()
+        return df
+    except AnalysisException:
+        return None
+
+
+def _partition_filter(part_cols: list[str], values: list[tuple]) -> F.Column:
+    key = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in part_cols])
+    wanted = ["\u0001".join("\u0000" if v is None else str(v) for v in row) for row in values]
+    return key.isin(wanted) if wanted else F.lit(False)
+
+
+def upsert(
+    spark: SparkSession,
+    updates: DataFrame,
+    path: str,
+    keys: list[str],
+    part_cols: list[str],
+    schema: T.StructType,
+    resolve: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Merge `updates` (rows with `schema` columns, partition columns included)
+    into the store at `path`; returns the resolved rows of the touched keys.
+
+    `resolve` reduces stored and new rows of the touched keys to one row per
+    key; by default the new rows replace the stored ones.
+    """
+    cols = [f.name for f in schema.fields]
+    updates = updates.select(*cols)
+    store = read_store(spark, path, schema)
+    if store is None:
+        merged = cut_lineage(resolve(updates) if resolve else updates)
+        stored_parts: list[tuple] = []
+        keep = None
+    else:
+        touched = updates.select(*keys).distinct()
+        existing = store.join(touched, keys, "left_semi")
+        merged = cut_lineage(resolve(existing.unionByName(updates)) if resolve else updates)
+        stored_parts = [tuple(r) for r in existing.select(*part_cols).distinct().collect()]
+        keep = None
+    new_parts = [tuple(r) for r in merged.select(*part_cols).distinct().collect()]
+    affected = sorted(set(stored_parts) | set(new_parts), key=repr)
+    content = merged.select(*cols)
+    if store is not None and affected:
+        keep = store.filter(_partition_filter(part_cols, affected)).join(
+            merged.select(*keys), keys, "left_anti"
+        )
+        content = cut_lineage(keep.unionByName(content))
+    (
+        content.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*part_cols)
+        .parquet(path)
+    )
+    return merged
+
+
+def write_version(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Store a complete result as version `batch_id` (replayed batches rewrite
+    their own version); readers take the newest version."""
+    batch.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+
+
+def read_latest_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest complete result written by write_version."""
+    full = T.StructType(schema.fields + [T.StructField("version", T.LongType())])
+    df = spark.read.schema(full).parquet(path)
+    latest = df.agg(F.max("version").alias("version"))
+    return df.join(F.broadcast(latest), "version").select(*[f.name for f in schema.fields])
