@@ -98,3 +98,40 @@ def has_usable_match_id(payload: Column, variant: Column) -> Column:
     return is_json_object(payload, variant) & (
         is_number_type(kind) | ((kind == "STRING") & (text != ""))
     )
+
+
+# Members read from goal payloads and the JSON type each must have.
+STRING_MEMBERS = ["event_id", "timestamp", "league", "competition", "season", "home_team", "away_team",
+                  "scorer_team", "scorer", "goal_type", "team", "opponent"]
+INTEGRAL_MEMBERS = ["minute", "scorer_team_id", "goal_number"]
+BOOLEAN_MEMBERS = ["is_home"]
+
+
+def typed_members(variant: Column) -> list[Column]:
+    """Columns `_t_<name>` with the JSON type of each member read, so later
+    projections test a type without re-reading the payload."""
+    names = ["match_id"] + STRING_MEMBERS + INTEGRAL_MEMBERS + BOOLEAN_MEMBERS
+    return [member_type(variant, n).alias(f"_t_{n}") for n in names]
+
+
+def typed_values(variant: Column, kinds: dict[str, Column]) -> list[Column]:
+    """Member values given precomputed type columns: strings and booleans of
+    the right type, numbers as decimal(38,6) (integral check comes later)."""
+    out = []
+    for n in STRING_MEMBERS:
+        out.append(F.when(kinds[n] == "STRING", F.try_variant_get(variant, f"$.{n}", "string")).alias(n))
+    for n in BOOLEAN_MEMBERS:
+        out.append(F.when(kinds[n] == "BOOLEAN", F.try_variant_get(variant, f"$.{n}", "boolean")).alias(n))
+    for n in INTEGRAL_MEMBERS + ["match_id"]:
+        out.append(F.when(is_number_type(kinds[n]), F.try_variant_get(variant, f"$.{n}", "decimal(38,6)"))
+                   .alias(f"_num_{n}"))
+    out.append(F.when(kinds["match_id"] == "STRING", F.try_variant_get(variant, "$.match_id", "string"))
+               .alias("_str_match_id"))
+    out.append(F.when(is_number_type(kinds["match_id"]), F.try_variant_get(variant, "$.match_id", "string"))
+               .alias("_raw_match_id"))
+    return out
+
+
+def integral(num: Column, kind: str = "int") -> Column:
+    """An integral decimal as `kind` (NULL when fractional or out of range)."""
+    return F.when(num == F.floor(num), num.try_cast(kind))

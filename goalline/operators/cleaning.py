@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from goalline.functions.numbers import parse_integer
 from goalline.functions.times import parse_utc_timestamp
+from goalline.operators.parallel import spread_rows
 from goalline.schema import CORE_MATCH_FIELDS, MATCH_ALIASES, MATCH_FIELDS
 
 # Feed columns read as numbers, with their integer width.
@@ -54,7 +55,7 @@ def cast_columns(feed: DataFrame, fields: list[tuple[str, str]] = MATCH_FIELDS)
         else:
             value = _with_alias(feed, name, lambda c: c)
         cols.append(value.alias(name))
-    return feed.select(*cols)
+    return spread_rows(feed).select(*cols)
 
 
 def drop_missing_keys(m: DataFrame, key: str = "match_id") -> DataFrame:

@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalline.functions.payloads import (
-    boolean_member,
     error_type,
-    has_usable_match_id,
-    integral_member,
-    match_key_member,
+    integral,
+    is_json_object,
+    is_number_type,
     parse_payload,
-    string_member,
+    typed_members,
+    typed_values,
 )
+from goalline.operators.parallel import fence_column, spread_rows
 from goalline.functions.text import trim_unicode
 from goalline.functions.times import parse_utc_timestamp
 from goalline.schema import GOAL_COLUMNS, GOAL_FIELDS
@@ -32,7 +33,7 @@ from goalline.schema import GOAL_COLUMNS, GOAL_FIELDS
 def classify_records(records: DataFrame) -> DataFrame:
     """Add `error_type`: 'malformed_json', 'missing_match_id' or NULL (good)."""
     v = parse_payload(F.col("payload"))
-    return records.withColumn("error_type", error_type(F.col("payload"), v))
+    return spread_rows(records).withColumn("error_type", error_type(F.col("payload"), v))
 
 
 def parse_goal_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -40,50 +41,63 @@ def parse_goal_records(records: DataFrame, keep: list[str] | None = None) -> Dat
 
     Good: one JSON object whose match_id is a number or a non-empty string.
     Members of the wrong JSON type read as NULL; unknown members are ignored.
+    The payload is parsed once; member types and values are computed in
+    separate projections so that each is evaluated once per record.
     """
     keep = keep if keep is not None else ["seq", "arrival_ts"]
     payload = F.col("payload")
-    parsed = records.select(*keep, payload, parse_payload(payload).alias("_v")).filter(
-        has_usable_match_id(payload, F.col("_v"))
-    )
+    parsed = spread_rows(records).select(*keep, payload, parse_payload(payload).alias("_v"))
     v = F.col("_v")
-    match_key = match_key_member(v)
-    goal_number = integral_member(v, "goal_number")
-    minute = integral_member(v, "minute")
-    is_home = boolean_member(v, "is_home")
-    team = string_member(v, "team")
-    opponent = string_member(v, "opponent")
-    numbered = goal_number.isNotNull()
-    home_team = F.when(numbered, F.when(is_home, team).when(~is_home, opponent)).otherwise(
-        string_member(v, "home_team")
+    typed = parsed.select(*keep, payload, v, *typed_members(v))
+    kinds = {c[3:]: F.col(c) for c in typed.columns if c.startswith("_t_")}
+    values = typed.select(
+        *keep, *typed_values(v, kinds), is_json_object(payload, v).alias("_object")
     )
-    away_team = F.when(numbered, F.when(is_home, opponent).when(~is_home, team)).otherwise(
-        string_member(v, "away_team")
+    good = F.col("_object") & (F.col("_num_match_id").isNotNull() | (F.col("_str_match_id") != ""))
+    num_id = F.col("_num_match_id")
+    with_ints = values.select(
+        *keep, *[c for c in values.columns if not c.startswith("_num_") and c not in keep],
+        integral(F.col("_num_minute")).alias("minute"),
+        integral(F.col("_num_goal_number")).alias("goal_number"),
+        integral(F.col("_num_scorer_team_id")).alias("scorer_team_id"),
+        integral(num_id, "bigint").alias("match_id"),
+        good.alias("_good"),
+        F.coalesce(
+            F.col("_str_match_id"),
+            F.when(num_id == F.floor(num_id), num_id.try_cast("decimal(38,0)").cast("string")),
+            F.col("_raw_match_id"),
+        ).alias("match_key"),
     )
+    numbered = F.col("goal_number").isNotNull()
+    is_home, team, opponent = F.col("is_home"), F.col("team"), F.col("opponent")
+    key = F.col("match_key")
     event_id = F.coalesce(
-        string_member(v, "event_id"),
+        F.col("event_id"),
         F.when(numbered & is_home.isNotNull(),
-               F.concat(match_key, F.when(is_home, F.lit(":H:")).otherwise(F.lit(":A:")), goal_number.cast("string"))),
-        F.when(minute.isNotNull(), F.concat(match_key, F.lit(":m"), minute.cast("string"))),
+               F.concat(key, F.when(is_home, F.lit(":H:")).otherwise(F.lit(":A:")), F.col("goal_number").cast("string"))),
+        F.when(F.col("minute").isNotNull(), F.concat(key, F.lit(":m"), F.col("minute").cast("string"))),
     )
-    goals = parsed.select(
+    goals = with_ints.select(
         *keep,
+        F.col("_good"),
+        fence_column().alias("_fence"),
         event_id.alias("event_id"),
-        integral_member(v, "match_id", "bigint").alias("match_id"),
-        parse_utc_timestamp(string_member(v, "timestamp")).alias("event_ts"),
-        minute.alias("minute"),
-        F.coalesce(string_member(v, "league"), string_member(v, "competition")).alias("league"),
-        string_member(v, "season").alias("season"),
-        home_team.alias("home_team"),
-        away_team.alias("away_team"),
-        integral_member(v, "scorer_team_id").alias("scorer_team_id"),
-        F.when(numbered, team).otherwise(string_member(v, "scorer_team")).alias("scorer_team"),
-        is_home.alias("is_home"),
-        string_member(v, "scorer").alias("scorer"),
-        string_member(v, "goal_type").alias("goal_type"),
-        match_key.alias("match_key"),
+        "match_id",
+        parse_utc_timestamp(F.col("timestamp")).alias("event_ts"),
+        "minute",
+        F.coalesce(F.col("league"), F.col("competition")).alias("league"),
+        "season",
+        F.when(numbered, F.when(is_home, team).when(~is_home, opponent)).otherwise(F.col("home_team")).alias("home_team"),
+        F.when(numbered, F.when(is_home, opponent).when(~is_home, team)).otherwise(F.col("away_team")).alias("away_team"),
+        "scorer_team_id",
+        F.when(numbered, team).otherwise(F.col("scorer_team")).alias("scorer_team"),
+        "is_home",
+        "scorer",
+        "goal_type",
+        "match_key",
     )
-    return goals.select(*GOAL_COLUMNS, *keep)
+    # the fence keeps this and later filters on goal columns above the parsing
+    return goals.filter(F.col("_good") & (F.col("_fence") >= 0)).select(*GOAL_COLUMNS, *keep)
 
 
 # --------------------------------------------------------------------------
