@@ -96,3 +96,11 @@ def feed_value_rejects(feed: DataFrame) -> DataFrame:
         .filter(F.col("raw_value").isNotNull() & (F.trim(F.col("raw_value")) != "") & F.col("failed"))
         .select("src_file", F.col("_raw_id").alias("match_id"), "column_name", "raw_value")
     )
+
+
+def cleaning_counts(typed: DataFrame, key: str = "match_id") -> DataFrame:
+    """Row counts of a load before and after dropping rows without a key."""
+    return typed.agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count(F.col(key)).alias("rows_kept"),
+    ).withColumn("rows_dropped", F.col("rows_read") - F.col("rows_kept"))

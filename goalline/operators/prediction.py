@@ -108,6 +108,13 @@ def _log_loss(df: DataFrame) -> Column:
     return F.avg(-F.log(F.greatest(p, F.lit(1e-15))))
 
 
+def _blended_loss(w: float, base: list[float]) -> Column:
+    """Mean log loss of the blend with weight `w`, as one aggregate."""
+    probs = [F.lit(w) * F.col(n) + F.lit(1 - w) * F.lit(base[i]) for i, n in enumerate(LABELS)]
+    p = F.when(F.col("label") == 0, probs[0]).when(F.col("label") == 1, probs[1]).otherwise(probs[2])
+    return F.avg(-F.log(F.greatest(p, F.lit(1e-15))))
+
+
 def outcome_prediction(m: DataFrame, target_season: str) -> DataFrame:
     """One row per match id of `target_season` with both scores known:
     p_home, p_draw, p_away (each in [0, 1], summing to 1)."""
@@ -123,8 +130,8 @@ def outcome_prediction(m: DataFrame, target_season: str) -> DataFrame:
         if fit_part.limit(1).count() and check.limit(1).count():
             scored = _predict(_fit(fit_part), check).select("label", *LABELS).cache()
             base = _base_rates(fit_part)
-            blended = {w: _blend(scored, w, base) for w in BLEND_WEIGHTS}
-            losses = {w: df.agg(_log_loss(df).alias("l")).first()["l"] for w, df in blended.items()}
+            row = scored.agg(*[_blended_loss(w, base).alias(f"w{i}") for i, w in enumerate(BLEND_WEIGHTS)]).first()
+            losses = {w: row[f"w{i}"] for i, w in enumerate(BLEND_WEIGHTS)}
             weight = min(BLEND_WEIGHTS, key=lambda w: (losses[w], -w))
             scored.unpersist()
     train = _with_features(history, form)

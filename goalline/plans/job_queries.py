@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goalline.operators import reports
+from goalline.operators import cleaning, reports
 from goalline.plans import jobs
 from goalline.schema import CORE_MATCH_COLUMNS
 from goalline.sources import files
@@ -61,3 +61,9 @@ def export_result(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{fresh_dir(spark, 'export')}/team_overall_ranking"
     files.export_result(ranking, out, format="csv")
     return files.read_export(spark, out, ranking.schema)
+
+
+def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read from the raw feed, rows kept by the curated load and rows
+    dropped for an unparsable match id."""
+    return cleaning.cleaning_counts(cleaning.cast_columns(match_feed(spark, data_dir)))
