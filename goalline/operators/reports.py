@@ -509,15 +509,14 @@ def slice_matches(
     or 0: all remaining rows).
 
     Positions are computed without funnelling rows through one task: the rows
-    are range-partitioned and sorted within partitions, checkpointed so that
-    partition membership is fixed, numbered inside each partition, and shifted
-    by the sizes of the earlier partitions (a table of one row per partition,
-    safe to broadcast).
+    are range-partitioned and sorted within partitions, numbered inside each
+    partition, and shifted by the sizes of the earlier partitions (a table of
+    one row per partition, safe to broadcast). Both branches read the same
+    range exchange within one plan, so partition membership agrees; rows tied
+    on the sort key may trade positions, which leaves the result valid.
     """
-    from goalline.storage import cut_lineage
-
-    ranged = cut_lineage(m.repartitionByRange(F.col(order_by).asc_nulls_last()).sortWithinPartitions(
-        F.col(order_by).asc_nulls_last()))
+    ranged = m.repartitionByRange(F.col(order_by).asc_nulls_last()).sortWithinPartitions(
+        F.col(order_by).asc_nulls_last())
     numbered = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     )

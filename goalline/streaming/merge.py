@@ -45,16 +45,24 @@ def upsert(
     part_cols: list[str],
     schema: T.StructType,
     resolve: Callable[[DataFrame], DataFrame] | None = None,
+    key_fixes_partition: bool = False,
 ) -> DataFrame:
     """Merge `updates` (rows with `schema` columns, partition columns included)
     into the store at `path`; returns the resolved rows of the touched keys.
 
     `resolve` reduces stored and new rows of the touched keys to one row per
-    key; by default the new rows replace the stored ones.
+    key; by default the new rows replace the stored ones. When the key alone
+    decides the partition (`key_fixes_partition`, as in hash-bucketed stores),
+    only the partitions of the batch are read; otherwise a key may have moved
+    (a goal re-sent with a time in another month) and its stored row is looked
+    up across the store.
     """
     cols = [f.name for f in schema.fields]
     updates = updates.select(*cols)
     store = read_store(spark, path, schema)
+    if store is not None and key_fixes_partition:
+        batch_parts = [tuple(r) for r in updates.select(*part_cols).distinct().collect()]
+        store = store.filter(_partition_filter(part_cols, batch_parts))
     if store is None:
         merged = cut_lineage(resolve(updates) if resolve else updates)
         stored_parts: list[tuple] = []

@@ -86,7 +86,7 @@ def run_match_tally(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         bucketed = batch.withColumn("bucket", F.pmod(F.xxhash64("match_key"), F.lit(TALLY_BUCKETS)).cast("int"))
-        upsert(spark, bucketed, path, ["match_key"], ["bucket"], schema)
+        upsert(spark, bucketed, path, ["match_key"], ["bucket"], schema, key_fixes_partition=True)
 
     return (
         tally.writeStream.outputMode("update")
