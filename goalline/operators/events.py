@@ -66,7 +66,14 @@ def encode_events(goals: DataFrame, published_at: Column | None = None) -> DataF
 
 
 def publish_order(events: DataFrame) -> DataFrame:
-    """Keep a match's events together (one task per key) and in goal order."""
-    return events.repartition("key").sortWithinPartitions(
-        "key", F.col("is_home").desc(), "goal_number"
+    """Order events by match key, side and goal number over range partitions,
+    so a match's events are contiguous and in goal order across the output's
+    consecutive parts. A per-row tie-breaker lets a heavily repeated match
+    span several tasks instead of one."""
+    order = [F.col("key"), F.col("is_home").desc(), F.col("goal_number"), F.col("_tie")]
+    return (
+        events.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .drop("_tie")
     )

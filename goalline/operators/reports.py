@@ -43,6 +43,13 @@ def _asc(c: str) -> Column:
     return F.col(c).asc_nulls_last()
 
 
+def sort_spread(df: DataFrame, *order: Column) -> DataFrame:
+    """Globally sort by `order`, breaking ties by a per-row id so the range
+    partitioner can split a hot key (say, many copies of one match) over
+    several tasks instead of one; the id column is dropped afterwards."""
+    return df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie").drop("_tie")
+
+
 # --------------------------------------------------------------------------
 # Overviews
 # --------------------------------------------------------------------------
@@ -481,7 +488,7 @@ def matches_detail(m: DataFrame, ordered: bool = True) -> DataFrame:
         *MATCH_DETAIL_COLUMNS,
         F.when(fh() > fa(), "Home Win").when(fa() > fh(), "Away Win").otherwise("Draw").alias("result_type"),
     )
-    return out.orderBy(_desc("date_utc"), _asc("match_id")) if ordered else out
+    return sort_spread(out, _desc("date_utc"), _asc("match_id")) if ordered else out
 
 
 def recent_matches(m: DataFrame, n: int = 100) -> DataFrame:
@@ -515,8 +522,13 @@ def slice_matches(
     range exchange within one plan, so partition membership agrees; rows tied
     on the sort key may trade positions, which leaves the result valid.
     """
-    ranged = m.repartitionByRange(F.col(order_by).asc_nulls_last()).sortWithinPartitions(
-        F.col(order_by).asc_nulls_last())
+    # the per-row tie-breaker lets the range partitioner split a hot key
+    order = [F.col(order_by).asc_nulls_last(), F.col("_tie")]
+    ranged = (
+        m.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+    )
     numbered = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     )
