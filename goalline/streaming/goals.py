@@ -11,7 +11,8 @@ from goalline.operators import goals as g
 from goalline.plans.jobs import with_goal_month
 from goalline.schema import GOAL_COLUMNS, GOAL_SCHEMA
 from goalline.storage import cut_lineage
-from goalline.streaming.merge import upsert
+from goalline.streaming.dedup import earliest_changes
+from goalline.streaming.merge import rewrite_partitions
 from goalline.streaming.sources import trigger_options
 
 _PART = [T.StructField("year", T.StringType()), T.StructField("month", T.StringType())]
@@ -23,10 +24,6 @@ def _enriched_schema(lookup: DataFrame) -> T.StructType:
     return T.StructType(GOAL_SCHEMA.fields + extra + _PART)
 
 
-def _earliest_with_month(rows: DataFrame) -> DataFrame:
-    return with_goal_month(g.earliest_per_event(rows.select(*GOAL_COLUMNS)))
-
-
 def clean_goal_stream(
     spark: SparkSession,
     stream: DataFrame,
@@ -40,27 +37,32 @@ def clean_goal_stream(
     year=/month= of the goal time, from good records of the stream.
 
     Late records are never dropped: a late re-send with an earlier time
-    replaces the stored row, also when it moves to another month. When
-    `matches` and `enriched_path` are given, the same batches also keep an
-    enriched copy, joined with a match lookup built once before the stream
-    starts (a stream-static join).
+    replaces the stored row, also when it moves to another month. The best
+    row per event id and the months its rows fell in are kept in streaming
+    state, so a batch rewrites only the months of the events it touched. When
+    `matches` and `enriched_path` are given, the same batches keep an enriched
+    copy, joined with a match lookup built once before the stream starts (a
+    stream-static join).
     """
     lookup = cut_lineage(g.match_lookup(matches)) if matches is not None and enriched_path else None
+    prepared = g.drop_unkeyed(g.trim_goal_text(g.parse_goal_records(stream, keep=[])))
+    changes = earliest_changes(prepared)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        cleaned = g.clean_goals(g.parse_goal_records(batch, keep=[]))
-        winners = upsert(
-            spark, with_goal_month(cleaned), store_path, ["event_id"], ["year", "month"],
-            CLEAN_STORE_SCHEMA, resolve=_earliest_with_month,
-        )
+        rows = cut_lineage(with_goal_month(batch))
+        old = [
+            tuple(r[0].split("-")) for r in rows.select(F.explode("months")).distinct().collect()
+        ]
+        rewrite_partitions(spark, rows, store_path, ["event_id"], ["year", "month"], CLEAN_STORE_SCHEMA, old)
         if lookup is not None:
-            enriched = g.enrich_goals_with_lookup(winners.select(*GOAL_COLUMNS), lookup)
-            upsert(spark, with_goal_month(enriched), enriched_path, ["event_id"], ["year", "month"],
-                   _enriched_schema(lookup))
+            enriched = with_goal_month(g.enrich_goals_with_lookup(rows.select(*GOAL_COLUMNS), lookup))
+            rewrite_partitions(spark, enriched, enriched_path, ["event_id"], ["year", "month"],
+                               _enriched_schema(lookup), old)
 
     return (
-        stream.writeStream.foreachBatch(write_batch)
+        changes.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
+        .outputMode("update")
         .trigger(**trigger_options(interval))
         .start()
     )

@@ -102,3 +102,34 @@ def read_latest_version(spark: SparkSession, path: str, schema: T.StructType) ->
     df = spark.read.schema(full).parquet(path)
     latest = df.agg(F.max("version").alias("version"))
     return df.join(F.broadcast(latest), "version").select(*[f.name for f in schema.fields])
+
+
+def rewrite_partitions(
+    spark: SparkSession,
+    rows: DataFrame,
+    path: str,
+    keys: list[str],
+    part_cols: list[str],
+    schema: T.StructType,
+    old_parts: list[tuple],
+) -> None:
+    """Store `rows` (one per key, partition columns included) at `path`,
+    replacing stored rows of the same keys. Only the partitions of the new rows
+    and `old_parts` (where replaced rows live) are read and rewritten."""
+    cols = [f.name for f in schema.fields]
+    rows = cut_lineage(rows.select(*cols))
+    new_parts = [tuple(r) for r in rows.select(*part_cols).distinct().collect()]
+    affected = sorted(set(new_parts) | set(old_parts), key=repr)
+    if not affected:
+        return
+    store = read_store(spark, path, schema)
+    content = rows
+    if store is not None:
+        keep = store.filter(_partition_filter(part_cols, affected)).join(rows.select(*keys), keys, "left_anti")
+        content = cut_lineage(keep.unionByName(rows))
+    (
+        content.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*part_cols)
+        .parquet(path)
+    )
