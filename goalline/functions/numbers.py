@@ -30,11 +30,6 @@ def parse_integer(text: Column, kind: str = "int") -> Column:
     return value.try_cast(kind)
 
 
-def is_number_text(text: Column) -> Column:
-    """True when trimmed text looks like a decimal or exponent number."""
-    return F.trim(text).rlike(NUMBER_PATTERN)
-
-
 def r2(value: Column) -> Column:
     """Round a double half-up to 2 places (Spark's round is HALF_UP)."""
     return F.round(value.cast("double"), 2)

@@ -42,42 +42,6 @@ def is_number_type(type_text: Column) -> Column:
     )
 
 
-def string_member(variant: Column, name: str) -> Column:
-    """Member value when it is a JSON string, else NULL."""
-    return F.when(
-        member_type(variant, name) == "STRING",
-        F.try_variant_get(variant, f"$.{name}", "string"),
-    )
-
-
-def boolean_member(variant: Column, name: str) -> Column:
-    """Member value when it is a JSON boolean, else NULL."""
-    return F.when(
-        member_type(variant, name) == "BOOLEAN",
-        F.try_variant_get(variant, f"$.{name}", "boolean"),
-    )
-
-
-def integral_member(variant: Column, name: str, kind: str = "int") -> Column:
-    """Member value when it is an integral JSON number that fits `kind`, else NULL."""
-    num = F.try_variant_get(variant, f"$.{name}", "decimal(38,6)")
-    integral = is_number_type(member_type(variant, name)) & (num == F.floor(num))
-    return F.when(integral, num.try_cast(kind))
-
-
-def match_key_member(variant: Column) -> Column:
-    """The match id as text: strings as given, integral numbers as plain integers,
-    other numbers in their JSON form. NULL when absent, null or another type."""
-    kind = member_type(variant, "match_id")
-    num = F.try_variant_get(variant, "$.match_id", "decimal(38,6)")
-    as_text = F.try_variant_get(variant, "$.match_id", "string")
-    return (
-        F.when(kind == "STRING", as_text)
-        .when(is_number_type(kind) & (num == F.floor(num)), num.try_cast("decimal(38,0)").cast("string"))
-        .when(is_number_type(kind), as_text)
-    )
-
-
 def error_type(payload: Column, variant: Column) -> Column:
     """'malformed_json' when the payload is not one JSON object; else
     'missing_match_id' when match_id is absent, null or an empty string; else NULL."""
@@ -90,16 +54,6 @@ def error_type(payload: Column, variant: Column) -> Column:
     )
 
 
-def has_usable_match_id(payload: Column, variant: Column) -> Column:
-    """A good goal record: one JSON object whose match_id is a number or a
-    non-empty string."""
-    kind = member_type(variant, "match_id")
-    text = F.try_variant_get(variant, "$.match_id", "string")
-    return is_json_object(payload, variant) & (
-        is_number_type(kind) | ((kind == "STRING") & (text != ""))
-    )
-
-
 # Members read from goal payloads and the JSON type each must have.
 STRING_MEMBERS = ["event_id", "timestamp", "league", "competition", "season", "home_team", "away_team",
                   "scorer_team", "scorer", "goal_type", "team", "opponent"]
