@@ -25,16 +25,15 @@ def hot_partition_keys(records: DataFrame, min_share: float = 0.01) -> DataFrame
 
 
 def _delay_seconds() -> F.Column:
-    return (
-        F.unix_micros(F.col("arrival_ts").cast("timestamp")) - F.unix_micros(F.col("event_ts").cast("timestamp"))
-    ) / F.lit(1_000_000.0)
+    """arrival_ts - event_ts in seconds, computed on the wall clocks themselves
+    (both hold UTC), so no session time zone or daylight-saving shift enters."""
+    return F.expr("timestampdiff(MICROSECOND, event_ts, arrival_ts)") / F.lit(1_000_000.0)
 
 
 def late_goal_arrivals(records: DataFrame, max_delay_hours: float = 24.0) -> DataFrame:
     """Good records that arrived more than `max_delay_hours` after they were built.
 
-    Both timestamps are UTC wall clocks; casting both the same way keeps the
-    difference independent of the session time zone.
+    Both timestamps are UTC wall clocks.
     """
     goals = parse_goal_records(records, keep=["seq", "partition_key", "arrival_ts"])
     delay_h = _delay_seconds() / 3600.0

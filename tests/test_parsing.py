@@ -112,3 +112,17 @@ def test_parse_goal_records_whole_table(spark, data_root, folder):
     assert normalized(got) == normalized(_expected_goals(raw))
     classes = classify_records(records).select("seq", "payload", "error_type").collect()
     assert all(r.error_type == brute.error_type(r.payload) for r in classes)
+
+
+def test_delays_ignore_session_zone(spark, data_root):
+    from goalline.operators import stream_health
+
+    records = goal_records(spark, f"{data_root}/odd")
+    before = sorted(tuple(r) for r in stream_health.late_goal_arrivals(records).collect())
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        after = sorted(tuple(r) for r in stream_health.late_goal_arrivals(records).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
