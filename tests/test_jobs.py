@@ -161,3 +161,26 @@ def test_publish_goal_events(spark, data_root, scratch):
         assert set(value) == {"match_id", "date_utc", "team", "opponent", "is_home", "goal_number",
                               "total_goals_team", "match_status", "timestamp"}
         assert r.key == str(value["match_id"]) and value["goal_number"] == r.goal_number
+
+
+def test_scan_csv_inferred_types(spark, scratch):
+    # Made-up rows for the test.
+    rows = [("1", "2", "A, B"), ("3", "4", 'C "D"')]
+    files.export_result(spark.createDataFrame(rows, "match_id string, goals string, name string"), f"{scratch}/c")
+    df = files.scan_csv_inferred(spark, f"{scratch}/c")
+    assert dict(df.dtypes)["match_id"] == "int" and dict(df.dtypes)["goals"] == "int"
+    assert sorted(r.name for r in df.collect()) == ["A, B", 'C "D"']
+
+
+def test_buffered_delivery_archives_everything(spark, data_root, scratch):
+    import shutil
+
+    from goalline.streaming import archive
+
+    src = f"{scratch}/landing"
+    shutil.copytree(f"{data_root}/odd", src, ignore=lambda d, names: [n for n in names if n != "goal_records.parquet"])
+    q = archive.buffered_delivery(spark, src, f"{scratch}/raw", f"{scratch}/ck", interval=None)
+    q.awaitTermination()
+    got = archive.read_archive(spark, f"{scratch}/raw")
+    want = spark.read.parquet(f"{data_root}/odd/goal_records.parquet")
+    assert sorted(r.payload for r in got.collect()) == sorted(r.payload for r in want.collect())
