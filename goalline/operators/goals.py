@@ -8,7 +8,7 @@ schema; the reports below read that schema.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalline.functions.payloads import (
@@ -375,3 +375,20 @@ def approx_goal_minute_quantiles(goals: DataFrame, accuracy: int = 10000) -> Dat
         .agg(q.alias("_q"))
         .select("league", *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(["p25", "p50", "p75", "p90"])])
     )
+
+
+def goal_timing_by_league(goals: DataFrame, period: int = 15) -> DataFrame:
+    """Per league: goals in each `period`-minute slice of the match (1-15,
+    16-30, ...; stoppage minutes past 90 form their own slice) and their share
+    of the league's goals with a known minute."""
+    slice_start = F.when(F.col("minute") > 90, F.lit(91)).otherwise(
+        F.floor((F.col("minute") - 1) / F.lit(period)) * period + 1
+    ).cast("int")
+    slice_end = F.when(F.col("minute") > 90, F.lit(None).cast("int")).otherwise(slice_start + period - 1)
+    counts = (
+        goals.filter(F.col("minute").isNotNull())
+        .groupBy("league", slice_start.alias("minute_from"), slice_end.alias("minute_to"))
+        .agg(F.count(F.lit(1)).alias("goals"))
+    )
+    total = F.sum("goals").over(Window.partitionBy("league"))
+    return counts.withColumn("share", F.col("goals") / total)

@@ -546,3 +546,28 @@ def slice_matches(
         .filter(cond)
         .select(*m.columns)
     )
+
+
+def referee_card_trends(m: DataFrame) -> DataFrame:
+    """Per referee and known season: matches, yellow and red cards per match
+    (over matches with both sides' cards recorded) and the change in yellow
+    cards per match from the referee's previous season.
+
+    The window runs over aggregated (referee, season) rows, a handful per
+    referee, after the partial aggregation has collapsed the matches.
+    """
+    yellow = F.col("yellow_cards_home") + F.col("yellow_cards_away")
+    red = F.col("red_cards_home") + F.col("red_cards_away")
+    per_season = (
+        with_known_season(m)
+        .groupBy("referee_id", "referee", "season")
+        .agg(
+            F.count(F.lit(1)).alias("matches"),
+            F.avg(yellow).alias("yellow_per_match"),
+            F.avg(red).alias("red_per_match"),
+        )
+    )
+    previous = Window.partitionBy("referee_id", "referee").orderBy("season")
+    return per_season.withColumn(
+        "yellow_change", F.col("yellow_per_match") - F.lag("yellow_per_match").over(previous)
+    ).orderBy(_asc("referee_id"), _asc("referee"), _desc("season"))

@@ -86,3 +86,7 @@ def late_goal_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sh.approx_arrival_delay_quantiles(goal_records(spark, data_dir))
+
+
+def goal_timing_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
+    return g.goal_timing_by_league(goal_archive(spark, data_dir), period=15)

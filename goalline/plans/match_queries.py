@@ -140,3 +140,7 @@ def competition_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.head_to_head(match_results(spark, data_dir))
+
+
+def referee_card_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.referee_card_trends(match_results(spark, data_dir))
