@@ -12,7 +12,7 @@ from goalline.plans.jobs import with_goal_month
 from goalline.schema import GOAL_COLUMNS, GOAL_SCHEMA
 from goalline.storage import cut_lineage
 from goalline.streaming.dedup import earliest_changes
-from goalline.streaming.merge import rewrite_partitions
+from goalline.streaming.merge import read_store, rewrite_partitions
 from goalline.streaming.sources import trigger_options
 
 _PART = [T.StructField("year", T.StringType()), T.StructField("month", T.StringType())]
@@ -69,7 +69,10 @@ def clean_goal_stream(
 
 
 def read_clean_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CLEAN_STORE_SCHEMA).parquet(path).select(*GOAL_COLUMNS)
+    """The clean goal store; empty before its first good record."""
+    store = read_store(spark, path, CLEAN_STORE_SCHEMA)
+    store = store if store is not None else spark.createDataFrame([], CLEAN_STORE_SCHEMA)
+    return store.select(*GOAL_COLUMNS)
 
 
 def read_enriched_store(spark: SparkSession, path: str) -> DataFrame:
