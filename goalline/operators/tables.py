@@ -62,3 +62,33 @@ def head_to_head(m: DataFrame) -> DataFrame:
         F.sum("ga").cast("bigint").alias("goals_a"),
         F.sum("gb").cast("bigint").alias("goals_b"),
     )
+
+
+def team_form_table(m: DataFrame, last: int = 5) -> DataFrame:
+    """Per team and played match, in kick-off order: the team's results over
+    its previous `last` played matches as letters (oldest first, W/D/L), their
+    count and the points taken, all known before kick-off.
+
+    Played matches are rows with both team ids, both scores and a kick-off;
+    repeated rows count each time. The window runs over one team's calendar,
+    which the season length bounds.
+    """
+    played = m.filter(
+        F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull()
+        & fh().isNotNull() & fa().isNotNull() & F.col("date_utc").isNotNull()
+    )
+    sides = side_records(played, extra=["match_id", "date_utc"])
+    gf, ga = F.col("goals_for"), F.col("goals_against")
+    result = F.when(gf > ga, "W").when(gf == ga, "D").otherwise("L")
+    points = F.when(gf > ga, 3).when(gf == ga, 1).otherwise(0)
+    before = (
+        Window.partitionBy("team_id")
+        .orderBy("date_utc", "match_id", "is_home", "goals_for", "goals_against")
+        .rowsBetween(-last, -1)
+    )
+    return sides.select(
+        "team_id", "match_id", "date_utc", "is_home",
+        F.concat_ws("", F.collect_list(result).over(before)).alias("form"),
+        F.count(F.lit(1)).over(before).alias("form_matches"),
+        F.coalesce(F.sum(points).over(before), F.lit(0)).cast("bigint").alias("form_points"),
+    )

@@ -144,3 +144,7 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referee_card_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.referee_card_trends(match_results(spark, data_dir))
+
+
+def team_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.team_form_table(match_results(spark, data_dir), last=5)
