@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalline.operators.measures import fa, fh
+from goalline.storage import cut_lineage
 
 LABELS = ["p_home", "p_draw", "p_away"]
 BLEND_WEIGHTS = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
@@ -119,7 +120,8 @@ def outcome_prediction(m: DataFrame, target_season: str) -> DataFrame:
     """One row per match id of `target_season` with both scores known:
     p_home, p_draw, p_away (each in [0, 1], summing to 1)."""
     played = m.filter(fh().isNotNull() & fa().isNotNull()).withColumn("label", _label())
-    form = team_form(played)
+    # one row per team and season, reused by every fit and scoring pass
+    form = cut_lineage(team_form(played))
     history = played.filter(F.col("season") < target_season)
     seasons = [r[0] for r in history.select("season").distinct().orderBy(F.col("season").desc()).limit(1).collect()]
     weight = 1.0
