@@ -15,7 +15,6 @@ from goalline.functions.payloads import (
     error_type,
     integral,
     is_json_object,
-    is_number_type,
     parse_payload,
     typed_members,
     typed_values,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from goalline.operators import goals, reports
 from goalline.operators.cleaning import NUMBER_COLUMNS
 from goalline.plans import jobs
-from goalline.schema import CORE_MATCH_FIELDS, FEED_COLUMNS, GOAL_COLUMNS, MATCH_COLUMNS, MATCH_FIELDS
+from goalline.schema import CORE_MATCH_FIELDS, FEED_COLUMNS, GOAL_COLUMNS, MATCH_FIELDS
 from goalline.sources import files
 from goalline.sources.tables import goal_records, match_feed, match_results
 from tests import brute
