@@ -57,3 +57,16 @@ def approx_arrival_delay_quantiles(records: DataFrame, accuracy: int = 10000) ->
             F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p95_seconds"), F.col("_q")[2].alias("p99_seconds"),
         )
     )
+
+
+def delivery_lag_by_shard(records: DataFrame, target_seconds: float = 300.0) -> DataFrame:
+    """Per shard and arrival hour: good records with a goal time, how many
+    arrived more than `target_seconds` after they were built, and their share
+    (the delivery target is five minutes)."""
+    goals = parse_goal_records(records, keep=["shard_id", "arrival_ts"]).filter(F.col("event_ts").isNotNull())
+    late = _delay_seconds() > F.lit(target_seconds)
+    return (
+        goals.groupBy(F.date_trunc("hour", "arrival_ts").alias("hour_start"), "shard_id")
+        .agg(F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late_records"))
+        .withColumn("late_share", F.col("late_records") / F.col("records"))
+    )

@@ -90,3 +90,7 @@ def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def goal_timing_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.goal_timing_by_league(goal_archive(spark, data_dir), period=15)
+
+
+def delivery_lag_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sh.delivery_lag_by_shard(goal_records(spark, data_dir))

@@ -131,3 +131,18 @@ def test_top_k_lists(spark, data_root):
     preview = reports.preview(m, 10).collect()
     all_rows = Counter(tuple(r) for r in m.collect())
     assert len(preview) == 10 and all(all_rows[tuple(r)] >= c for r, c in Counter(tuple(r) for r in preview).items())
+
+
+def test_delivery_lag_by_shard(spark, data_root):
+    records = goal_records(spark, f"{data_root}/odd")
+    expected = defaultdict(lambda: [0, 0])
+    for r in records.select("shard_id", "payload", "arrival_ts").collect():
+        goal = brute.parse_goal(r.payload)
+        if goal is None or goal["event_ts"] is None:
+            continue
+        key = (r.arrival_ts.replace(minute=0, second=0, microsecond=0), r.shard_id)
+        expected[key][0] += 1
+        expected[key][1] += (r.arrival_ts - goal["event_ts"]).total_seconds() > 300
+    got = {(r.hour_start, r.shard_id): (r.records, r.late_records, r.late_share)
+           for r in stream_health.delivery_lag_by_shard(records).collect()}
+    assert got == {k: (n, late, late / n) for k, (n, late) in expected.items()}
