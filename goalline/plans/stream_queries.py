@@ -33,6 +33,11 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions for a fresh stateful query: one per core available."""
+    return spark.sparkContext.defaultParallelism
+
+
 def archive_goal_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "archive")
     stream = goal_record_stream(spark, data_dir, maxBytesPerTrigger=archive.DELIVERY_MAX_BYTES)
@@ -50,7 +55,7 @@ def route_goal_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_goal_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "clean")
     _run(goals.clean_goal_stream(spark, goal_record_stream(spark, data_dir), f"{root}/goals_clean",
-                                 f"{root}/_checkpoint"))
+                                 f"{root}/_checkpoint", state_partitions=_state_partitions(spark)))
     return goals.read_clean_store(spark, f"{root}/goals_clean")
 
 
@@ -59,6 +64,7 @@ def enrich_goal_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _run(goals.clean_goal_stream(
         spark, goal_record_stream(spark, data_dir), f"{root}/goals_clean", f"{root}/_checkpoint",
         matches=match_results(spark, data_dir), enriched_path=f"{root}/goals_enriched",
+        state_partitions=_state_partitions(spark),
     ))
     return goals.read_enriched_store(spark, f"{root}/goals_enriched")
 
@@ -66,7 +72,8 @@ def enrich_goal_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _complete_tally(spark: SparkSession, data_dir: str, build, name: str) -> DataFrame:
     root = fresh_dir(spark, name)
     tally = build(goal_record_stream(spark, data_dir))
-    _run(tallies.run_complete_tally(tally, f"{root}/{name}", f"{root}/_checkpoint"))
+    _run(tallies.run_complete_tally(tally, f"{root}/{name}", f"{root}/_checkpoint",
+                                    state_partitions=_state_partitions(spark)))
     return read_latest_version(spark, f"{root}/{name}", tally.schema)
 
 
@@ -84,7 +91,8 @@ def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_match_goal_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "match_tally")
-    _run(tallies.run_match_tally(spark, goal_record_stream(spark, data_dir), f"{root}/tally", f"{root}/_checkpoint"))
+    _run(tallies.run_match_tally(spark, goal_record_stream(spark, data_dir), f"{root}/tally", f"{root}/_checkpoint",
+                                 state_partitions=_state_partitions(spark)))
     schema = T.StructType([
         T.StructField("match_key", T.StringType()), T.StructField("goal_records", T.LongType()),
         T.StructField("first_arrival", T.TimestampNTZType()), T.StructField("last_arrival", T.TimestampNTZType()),

@@ -13,7 +13,7 @@ from goalline.schema import GOAL_COLUMNS, GOAL_SCHEMA
 from goalline.storage import cut_lineage
 from goalline.streaming.dedup import earliest_changes
 from goalline.streaming.merge import read_store, rewrite_partitions
-from goalline.streaming.sources import trigger_options
+from goalline.streaming.sources import start, trigger_options
 
 _PART = [T.StructField("year", T.StringType()), T.StructField("month", T.StringType())]
 CLEAN_STORE_SCHEMA = T.StructType(GOAL_SCHEMA.fields + _PART)
@@ -32,6 +32,7 @@ def clean_goal_stream(
     interval: str | None = None,
     matches: DataFrame | None = None,
     enriched_path: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep a clean goal store (one row per event id, earliest goal time) under
     year=/month= of the goal time, from good records of the stream.
@@ -59,13 +60,13 @@ def clean_goal_stream(
             rewrite_partitions(spark, enriched, enriched_path, ["event_id"], ["year", "month"],
                                _enriched_schema(lookup), old)
 
-    return (
+    writer = (
         changes.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .outputMode("update")
         .trigger(**trigger_options(interval))
-        .start()
     )
+    return start(writer, state_partitions)
 
 
 def read_clean_store(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql import types as T
 
 from goalline.schema import GOAL_RECORD_SCHEMA
@@ -30,3 +31,20 @@ def trigger_options(interval: str | None) -> dict:
     """Keyword arguments for DataStreamWriter.trigger: a processing-time
     interval, or process everything available and stop when None."""
     return {"processingTime": interval} if interval else {"availableNow": True}
+
+
+def start(writer: DataStreamWriter, state_partitions: int | None = None, path: str | None = None) -> StreamingQuery:
+    """Start a streaming query. A stateful query fixes its number of state
+    partitions from the session's shuffle setting when it first starts (later
+    restarts keep it), so `state_partitions`, when given, is applied just for
+    the start and the session setting is restored afterwards."""
+    if state_partitions is None:
+        return writer.start(path) if path else writer.start()
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        spark.conf.set(key, old)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from goalline.operators.goals import classify_records, parse_goal_records
 from goalline.streaming.merge import upsert, write_version
-from goalline.streaming.sources import trigger_options
+from goalline.streaming.sources import start, trigger_options
 
 TALLY_BUCKETS = 64
 
@@ -63,20 +63,22 @@ def match_goal_tally(stream: DataFrame) -> DataFrame:
 
 
 def run_complete_tally(
-    tally: DataFrame, path: str, checkpoint: str, interval: str | None = None
+    tally: DataFrame, path: str, checkpoint: str, interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Complete-mode tally; each update is stored whole as a new version."""
-    return (
+    writer = (
         tally.writeStream.outputMode("complete")
         .foreachBatch(lambda batch, batch_id: write_version(batch, batch_id, path))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(interval))
-        .start()
     )
+    return start(writer, state_partitions)
 
 
 def run_match_tally(
-    spark: SparkSession, stream: DataFrame, path: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession, stream: DataFrame, path: str, checkpoint: str, interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Update-mode per-match tally upserted into buckets of the match key."""
     tally = match_goal_tally(stream)
@@ -88,10 +90,10 @@ def run_match_tally(
         bucketed = batch.withColumn("bucket", F.pmod(F.xxhash64("match_key"), F.lit(TALLY_BUCKETS)).cast("int"))
         upsert(spark, bucketed, path, ["match_key"], ["bucket"], schema, key_fixes_partition=True)
 
-    return (
+    writer = (
         tally.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(interval))
-        .start()
     )
+    return start(writer, state_partitions)
