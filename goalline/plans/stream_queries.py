@@ -86,7 +86,10 @@ def stream_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _complete_tally(spark, data_dir, tallies.hourly_intake_tally, "hourly_intake")
+    root = fresh_dir(spark, "hourly_intake")
+    _run(tallies.run_hourly_intake(spark, goal_record_stream(spark, data_dir), f"{root}/intake",
+                                   f"{root}/_checkpoint", state_partitions=_state_partitions(spark)))
+    return tallies.read_hourly_intake(spark, f"{root}/intake")
 
 
 def stream_match_goal_tally(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Live tallies over the goal stream, kept current as records arrive.
 
-Small tallies (per league, per arrival day and error type, per hour and
-shard) run in complete mode: every update stores the whole tally as a new
-version. The per-match tally grows with the number of matches, so it runs in
-update mode and upserts only the changed keys into a hash-bucketed store.
+Small tallies (per league, per arrival day and error type) run in complete
+mode: every update stores the whole tally as a new version. Tallies whose key
+set grows with the stream (per match; per hour and shard) run in update mode
+and upsert only the changed keys, into hash buckets or day partitions.
 All aggregations combine partially before the shuffle, so a heavily replayed
 match key does not gather its rows in one task.
 """
@@ -53,6 +53,37 @@ def hourly_intake_tally(stream: DataFrame) -> DataFrame:
     )
 
 
+def run_hourly_intake(
+    spark: SparkSession, stream: DataFrame, path: str, checkpoint: str, interval: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Update-mode hourly intake upserted into day partitions: a batch rewrites
+    only the days of the hours it touched (late records reach back to their
+    own day), so the work per update does not grow with the stream's history."""
+    tally = hourly_intake_tally(stream)
+    schema = T.StructType(tally.schema.fields + [T.StructField("day", T.StringType())])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.withColumn("day", F.date_format("hour_start", "yyyy-MM-dd"))
+        upsert(spark, dated, path, ["hour_start", "shard_id"], ["day"], schema, key_fixes_partition=True)
+
+    writer = (
+        tally.writeStream.outputMode("update")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger_options(interval))
+    )
+    return start(writer, state_partitions)
+
+
+def read_hourly_intake(spark: SparkSession, path: str) -> DataFrame:
+    schema = T.StructType.fromDDL(
+        "hour_start timestamp_ntz, shard_id string, records bigint, payload_bytes bigint, "
+        "error_records bigint, day string"
+    )
+    return spark.read.schema(schema).parquet(path).drop("day")
+
+
 def match_goal_tally(stream: DataFrame) -> DataFrame:
     goals = parse_goal_records(stream, keep=["arrival_ts"])
     return goals.groupBy("match_key").agg(

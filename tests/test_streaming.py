@@ -69,8 +69,7 @@ def test_stream_jobs(spark, data_root, landing, scratch):
             tallies.goals_by_league_tally(_stream(spark, landing)), f"{out}/league", f"{out}/c4"),
         "errors": lambda: tallies.run_complete_tally(
             tallies.error_counts_tally(_stream(spark, landing)), f"{out}/errors", f"{out}/c5"),
-        "hourly": lambda: tallies.run_complete_tally(
-            tallies.hourly_intake_tally(_stream(spark, landing)), f"{out}/hourly", f"{out}/c6"),
+        "hourly": lambda: tallies.run_hourly_intake(spark, _stream(spark, landing), f"{out}/hourly", f"{out}/c6"),
         "tally": lambda: tallies.run_match_tally(spark, _stream(spark, landing), f"{out}/tally", f"{out}/c7"),
     }
     # first run, a rerun with no new input, then a run after late files arrive
@@ -102,8 +101,9 @@ def _check_all(spark, data_root, landing, out, phase):
     expected_enriched = g.enrich_goals(expected_clean, match_results(spark, f"{data_root}/odd"))
     assert normalized(enriched.collect()) == normalized(expected_enriched.collect()), phase
     # tallies against their batch forms
-    for name, build in [("league", tallies.goals_by_league_tally), ("errors", tallies.error_counts_tally),
-                        ("hourly", tallies.hourly_intake_tally)]:
+    hourly = tallies.read_hourly_intake(spark, f"{out}/hourly")
+    assert normalized(hourly.collect()) == normalized(tallies.hourly_intake_tally(records).collect()), phase
+    for name, build in [("league", tallies.goals_by_league_tally), ("errors", tallies.error_counts_tally)]:
         expected = build(records)
         got = read_latest_version(spark, f"{out}/{name}", expected.schema)
         assert normalized(got.collect()) == normalized(expected.collect()), (name, phase)
