@@ -7,6 +7,7 @@ all heavy work is a Spark plan with one scan of its input.
 
 from __future__ import annotations
 
+import logging
 import warnings
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +19,8 @@ from goalline.schema import CORE_MATCH_SCHEMA, GOAL_COLUMNS, GOAL_SCHEMA, MATCH_
 from goalline.sources import files
 from goalline.sources.catalog import register_table, register_views
 
+log = logging.getLogger(__name__)
+
 
 # --------------------------------------------------------------------------
 # Matches
@@ -44,6 +47,7 @@ def load_matches(
     )
     files.write_partitioned(cleaning.drop_missing_keys(observed), out_path, "season")
     result = {"path": out_path, **counts.get}
+    log.info("load_matches: %(rows_read)s rows read, %(rows_kept)s kept with a match id", result)
     if rejects_path:
         cleaning.feed_value_rejects(feed).write.mode("overwrite").parquet(rejects_path)
         result["rejects_path"] = rejects_path
@@ -73,6 +77,7 @@ def refresh_snapshot(spark: SparkSession, feed: DataFrame, out_path: str, table:
     try:
         check = reports.verify_load(spark.table(table)).first().asDict()
         result["check"] = check
+        log.info("refresh_snapshot: load check %s", check)
         if not check["total_rows"]:
             warnings.warn(f"load check: table {table} is empty", stacklevel=2)
     except Exception as exc:
@@ -116,7 +121,9 @@ def publish_goal_events(m: DataFrame, target: str, format: str = "parquet") -> d
     sent = Observation("publish_goal_events")
     ordered = events.publish_order(encoded).observe(sent, F.count(F.lit(1)).alias("events_sent"))
     ordered.write.mode("append").format(format).save(target)
-    return {"target": target, **sent.get}
+    result = {"target": target, **sent.get}
+    log.info("publish_goal_events: %(events_sent)s events sent to %(target)s", result)
+    return result
 
 
 # --------------------------------------------------------------------------
