@@ -184,3 +184,20 @@ def test_buffered_delivery_archives_everything(spark, data_root, scratch):
     got = archive.read_archive(spark, f"{scratch}/raw")
     want = spark.read.parquet(f"{data_root}/odd/goal_records.parquet")
     assert sorted(r.payload for r in got.collect()) == sorted(r.payload for r in want.collect())
+
+
+def test_discover_table_adds_columns_and_partitions(spark, scratch):
+    from goalline.sources.catalog import discover_table
+
+    path = f"{scratch}/discovered"
+    # Made-up deliveries for the test: the second one brings a new column and season.
+    first = spark.createDataFrame([(1, "2023/2024", 2), (2, "2023/2024", 0)], "match_id bigint, season string, fulltime_home int")
+    files.write_partitioned(first, path, "season")
+    table = discover_table(spark, "discovered_test", path)
+    assert set(table.columns) == {"match_id", "fulltime_home", "season"} and table.count() == 2
+    second = spark.createDataFrame([(3, "2024/2025", 1, "Park")], "match_id bigint, season string, fulltime_home int, stadium string")
+    second.write.mode("append").partitionBy("season").parquet(path)
+    table = discover_table(spark, "discovered_test", path)
+    assert "stadium" in table.columns and table.count() == 3
+    assert {r.season for r in table.select("season").collect()} == {"2023/2024", "2024/2025"}
+    assert table.filter("match_id = 3").first().stadium == "Park"
