@@ -571,3 +571,20 @@ def referee_card_trends(m: DataFrame) -> DataFrame:
     return per_season.withColumn(
         "yellow_change", F.col("yellow_per_match") - F.lag("yellow_per_match").over(previous)
     ).orderBy(_asc("referee_id"), _asc("referee"), _desc("season"))
+
+
+def match_attendance_trends(m: DataFrame) -> DataFrame:
+    """Per competition and known season: matches, matches with a recorded
+    crowd and their share, mean and largest attendance."""
+    return (
+        with_known_season(m)
+        .groupBy("competition_code", "season")
+        .agg(
+            F.count(F.lit(1)).alias("matches"),
+            F.count("attendance").alias("matches_with_attendance"),
+            F.avg("attendance").alias("avg_attendance"),
+            F.max("attendance").alias("max_attendance"),
+        )
+        .withColumn("attendance_share", F.col("matches_with_attendance") / F.col("matches"))
+        .orderBy(_asc("competition_code"), _desc("season"))
+    )

@@ -148,3 +148,7 @@ def referee_card_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.team_form_table(match_results(spark, data_dir), last=5)
+
+
+def match_attendance_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.match_attendance_trends(match_results(spark, data_dir))
