@@ -90,3 +90,24 @@ def test_results_do_not_depend_on_partitioning(spark, data_root, parts):
     assert sum(r.total_wins for r in table) == sum(r.total_losses for r in table)
     assert sum(r.total_goals_for or 0 for r in table) == sum(r.total_goals_against or 0 for r in table)
     assert sum(r.total_matches for r in table) == 2 * m.count()
+
+
+def test_loader_golden_cases(spark):
+    from goalline.operators import cleaning
+    from goalline.schema import FEED_COLUMNS
+
+    # Made-up feed rows for the test.
+    texts = [
+        {"match_id": "1", "fulltime_home": "2", "date_utc": "2024-08-16T19:00:00Z"},
+        {"match_id": "2", "fulltime_home": "2.7", "date_utc": "2024-08-16 19:00:00+02:00"},
+        {"match_id": "3", "fulltime_home": "x", "date_utc": "junk"},
+        {"match_id": "x", "fulltime_home": "", "date_utc": None},
+    ]
+    rows = [tuple(t.get(c) for c in FEED_COLUMNS) for t in texts]
+    feed = spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in FEED_COLUMNS))
+    strict = cleaning.cast_columns(feed).select("match_id", "fulltime_home", "date_utc").collect()
+    assert [(r.match_id, r.fulltime_home) for r in strict] == [(1, 2), (2, 2), (3, None), (None, None)]
+    assert [r.date_utc for r in strict] == [dt.datetime(2024, 8, 16, 19), dt.datetime(2024, 8, 16, 17), None, None]
+    assert cleaning.drop_missing_keys(cleaning.cast_columns(feed)).count() == 3
+    zero = cleaning.coerce_snapshot(feed).select("match_id", "fulltime_home").collect()
+    assert [(r.match_id, r.fulltime_home) for r in zero] == [(1, 2), (2, 2), (3, 0), (0, 0)]
