@@ -38,7 +38,7 @@ def drop_repeated_lines(
         {"_doc": doc_key(id_col), "_version": F.xxhash64(text_col), "_lines": F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")}
     )
     lines = (
-        docs.select("_doc", "_version", F.posexplode("_lines").alias("place", "line"))
+        docs.select("_doc", "_version", F.posexplode_outer("_lines").alias("place", "line"))
         .where(F.char_length("line") >= min_chars)
         .select("_doc", "_version", "place", line_key(F.col("line")).alias("key"))
         .where(F.char_length("key") >= min_chars)
