@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from goalline.llm.hashing import MISSING_ID
 
 
+BATCH_ROWS = 512
+"""Texts can be long, so this many travel between Spark and Python at once."""
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the corpus. Lowers the session's rows per Arrow batch to BATCH_ROWS."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

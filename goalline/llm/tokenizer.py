@@ -1,11 +1,10 @@
 """Byte-level BPE: texts to token ids and back, as Spark column transformations.
 
-Encoding runs a finite-state transducer over each piece of the split pattern. The
-encoding of every prefix of a piece ends in exactly one token, and a token may follow
-another only if merging their joint bytes leaves that boundary alone. So the transducer
-reads byte by byte, keeps the tokens that may still be under way, and notes the last
-token of each prefix. Its deterministic states are built when first reached. Tokens leave
-as soon as all continuations agree on them, which takes a bounded look-ahead.
+Encoding runs a finite-state transducer over each piece of the split pattern. Its states are
+tokens, and an arc leads from one token to another if merging their joint bytes leaves the
+boundary between them alone; exactly one path reads a whole piece, and that is its encoding. Arcs
+are worked out from the merges when first needed and then kept. The reader takes the longest
+token an arc allows, looks ahead, and steps back a token where it finds no way on.
 
 Decoding feeds token bytes through an incremental UTF-8 decoder, so a character split
 over two tokens or two blocks of ids comes out whole.
@@ -20,15 +19,15 @@ import base64
 import codecs
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from goalline.llm.tables import read, text_bytes
 
@@ -36,9 +35,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 """Split pattern that belongs to the rank files; pieces are encoded one by one."""
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-MAX_STATES = 200_000
-MAX_PIECES = 250_000
-LOOKAHEAD = 4096
+MAX_ARCS = 250_000
+MAX_PIECES = 150_000
+"""Arcs and encoded pieces that a task keeps."""
+BATCH_ROWS = 256
+DECODE_IDS = 4096
 NEVER = 1 << 40
 
 
@@ -53,15 +54,12 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
+        lengths: dict[bytes, set[int]] = {}
+        for token in ranks:
+            lengths.setdefault(token[:4], {1, 2, 3}).add(len(token))
+        self.lengths = {start: sorted(found, reverse=True) for start, found in lengths.items()}
         self.edges: dict[int, tuple | None] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self._forget()
-
-    def _forget(self) -> None:
-        self.states = [((-1, b""),)]
-        self.numbers = {self.states[0]: 0}
-        self.arcs: list[dict[int, tuple[int, int]]] = [{}]
+        self.arcs: dict[int, bool] = {}
 
     def _edge_pieces(self, token: int) -> tuple | None:
         """The parts that stand at the token's right and left end while it is merged, each
@@ -82,15 +80,6 @@ class Transducer:
             self.edges[token] = (right, left) if len(parts) == 1 else None
         return self.edges[token]
 
-    def _follows(self, token: int, after: int) -> bool:
-        """Whether merging the bytes of both tokens gives the two tokens again."""
-        pair = (after, token)
-        if pair not in self.pairs:
-            if len(self.pairs) > 4 * MAX_STATES:
-                self.pairs.clear()
-            self.pairs[pair] = self._boundary_holds(after, token)
-        return self.pairs[pair]
-
     def _boundary_holds(self, after: int, token: int) -> bool:
         edges = self._edge_pieces(token)
         if edges is None or after < 0:
@@ -110,52 +99,32 @@ class Transducer:
             else:
                 j += 1
 
-    def _step(self, state: int, byte: int) -> tuple[int, int]:
-        last, under_way, tail = None, [], bytes((byte,))
-        for after, part in self.states[state]:
-            part += tail
-            if last is None and part in self.ranks and self._follows(self.ranks[part], after):
-                last = self.ranks[part]
-            if part in self.prefixes:
-                under_way.append((after, part))
-        under_way.append((last, b""))
-        key = tuple(under_way)
-        if key not in self.numbers:
-            self.numbers[key] = len(self.states)
-            self.states.append(key)
-            self.arcs.append({})
-        arc = self.arcs[state][byte] = (self.numbers[key], last)
-        return arc
-
-    def _back(self, lasts: list[int], end: int) -> list[int]:
-        """Tokens that lead from the front of `lasts` to position `end`."""
-        found = []
-        while end > 0:
-            found.append(lasts[end - 1])
-            end -= len(self.tokens[found[-1]])
-        return found[::-1]
-
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.states) > MAX_STATES:
-            self._forget()
-        state, lasts, out = 0, [], []
-        for byte in piece:
-            state, last = self.arcs[state].get(byte) or self._step(state, byte)
-            lasts.append(last)
-            if len(lasts) >= LOOKAHEAD:
-                paths = []
-                for _, part in self.states[state]:
-                    at, path = 0, {0}
-                    for token in self._back(lasts, len(lasts) - len(part)):
-                        at += len(self.tokens[token])
-                        path.add(at)
-                    paths.append(path)
-                agreed = max(set.intersection(*paths))
-                out += self._back(lasts, agreed)
-                del lasts[:agreed]
-        return out + self._back(lasts, len(lasts))
+        ranks, arcs, dead = self.ranks, self.arcs, set()
+        out, at, after, end = [], 0, -1, len(piece)
+        while at < end:
+            for length in self.lengths.get(piece[at : at + 4], (3, 2, 1)):
+                stop = at + length
+                token = ranks.get(piece[at:stop]) if stop <= end else None
+                if token is None or (stop, token) in dead:
+                    continue
+                arc = (after + 1) << 32 | token
+                allowed = arcs.get(arc)
+                if allowed is None:
+                    if len(arcs) >= MAX_ARCS:
+                        arcs.clear()
+                    allowed = arcs[arc] = self._boundary_holds(after, token)
+                if allowed:
+                    out.append(token)
+                    at, after = stop, token
+                    break
+            else:
+                dead.add((at, after))
+                at -= len(self.tokens[out.pop()])
+                after = out[-1] if out else -1
+        return out
 
 
 class Pieces(dict):
@@ -183,49 +152,63 @@ def _with_column(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
     return T.StructType([f for f in df.schema.fields if f.name != name] + [T.StructField(name, kind)])
 
 
-def encode(df: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
-    """`df` with the token ids of each text. The rank file is read once, here."""
+class Tokenizer:
+    """Encodes and decodes single texts; one serves a whole task."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.pieces = Pieces(Transducer(ranks))
+        self.tokens = self.pieces.transducer.tokens
+        self.split = regex.compile(PATTERN).findall
+
+    def encode(self, text: bytes) -> np.ndarray:
+        pieces = self.split(text.decode("utf-8", "surrogateescape"))
+        return np.fromiter(chain.from_iterable(map(self.pieces.__getitem__, pieces)), np.int32)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        blocks = (b"".join(map(self.tokens.__getitem__, ids[i : i + DECODE_IDS].tolist())) for i in range(0, len(ids), DECODE_IDS))
+        return "".join(decode_stream(blocks)).encode("utf-8", "surrogateescape")
+
+
+def _with_columns(df: DataFrame, ranks_path: str, source: str, new: dict[str, T.DataType], work: Callable) -> DataFrame:
+    """`df` with the columns `new`, which `work(tokenizer, values of source)` returns. The rank file
+    is read once, here; results leave in small batches."""
     ranks = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    schema = _with_column(df, ids_col, T.ArrayType(T.IntegerType()))
+    schema = T.StructType([f for f in df.schema.fields if f.name not in new and f.name != "_bytes"] + [T.StructField(n, t) for n, t in new.items()])
+    kinds = {f.name: to_arrow_type(f.dataType) for f in schema.fields if f.name in new}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, split = Pieces(Transducer(ranks.value)), regex.compile(PATTERN)
-        for batch in batches:
-            lengths, ids = [0], []
-            for text in batch.column("_bytes"):
-                found = split.findall(text.as_py().decode("utf-8", "surrogateescape"))
-                ids.append(np.fromiter(chain.from_iterable(map(pieces.__getitem__, found)), np.int32))
-                lengths.append(len(ids[-1]))
-            column = pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
-            columns = [column if f.name == ids_col else batch.column(f.name) for f in schema.fields]
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        tokenizer = Tokenizer(ranks.value)
+        for whole in batches:
+            for start in range(0, whole.num_rows, BATCH_ROWS):
+                batch = whole.slice(start, BATCH_ROWS)
+                made = dict(zip(new, zip(*(work(tokenizer, value) for value in batch.column(source)))))
+                yield pa.RecordBatch.from_arrays([pa.array(made[n], kinds[n]) if n in new else batch.column(n) for n in schema.names], names=schema.names)
 
-    return df.withColumn("_bytes", text_bytes(text_col)).mapInArrow(run, schema)
+    return df.mapInArrow(run, schema)
+
+
+def encode(df: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+    """`df` with the token ids of each text."""
+    work = lambda tokenizer, text: (tokenizer.encode(text.as_py()),)
+    return _with_columns(df.withColumn("_bytes", text_bytes(text_col)), ranks_path, "_bytes", {ids_col: T.ArrayType(T.IntegerType())}, work)
 
 
 def decode(df: DataFrame, ranks_path: str, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
     """`df` with the bytes that each array of token ids stands for."""
-    ranks = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    schema = _with_column(df, bytes_col, T.BinaryType())
+    work = lambda tokenizer, ids: (tokenizer.decode(ids.values.to_numpy()) if ids.is_valid else b"",)
+    return _with_columns(df, ranks_path, ids_col, {bytes_col: T.BinaryType()}, work)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in ranks.value.items()}
-        for batch in batches:
-            texts = []
-            for row in batch.column(ids_col):
-                ids = row.values.to_numpy().tolist() if row.is_valid else []
-                blocks = (b"".join(map(tokens.__getitem__, ids[i : i + LOOKAHEAD])) for i in range(0, len(ids), LOOKAHEAD))
-                texts.append("".join(decode_stream(blocks)).encode("utf-8", "surrogateescape"))
-            columns = [pa.array(texts, pa.binary()) if f.name == bytes_col else batch.column(f.name) for f in schema.fields]
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return df.mapInArrow(run, schema)
+def round_trip(df: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
+    """`df` with `n_tokens`, `ids_sha256` (of the ids as little-endian unsigned 32-bit integers) and
+    `decoded_sha256` of the bytes they decode to, in one pass that ships no ids."""
 
+    def work(tokenizer: Tokenizer, text: pa.Scalar) -> tuple[int, str, str]:
+        ids = tokenizer.encode(text.as_py())
+        return len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), hashlib.sha256(tokenizer.decode(ids)).hexdigest()
 
-@F.pandas_udf(T.StringType())
-def ids_digest(ids):
-    """SHA-256 of the ids as little-endian unsigned 32-bit integers, in lowercase hex."""
-    return ids.map(lambda row: hashlib.sha256(np.asarray(row, "<u4").tobytes()).hexdigest())
+    new = {"n_tokens": T.LongType(), "ids_sha256": T.StringType(), "decoded_sha256": T.StringType()}
+    return _with_columns(df.withColumn("_bytes", text_bytes(text_col)), ranks_path, "_bytes", new, work)
 
 
 def ranks_path(tokenizer_dir: str | None = None) -> str:
@@ -234,11 +217,5 @@ def ranks_path(tokenizer_dir: str | None = None) -> str:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
-    texts = read(spark, data_dir, "documents").select("doc_id", "text")
-    ids = encode(texts, ranks_path()).select("doc_id", "token_ids")
-    return decode(ids, ranks_path()).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    documents = read(spark, data_dir, "documents").select("doc_id", text_bytes().alias("text"))
+    return round_trip(documents, ranks_path()).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
