@@ -37,8 +37,8 @@ from goalline.llm.hashing import BYTE_VALUES, prefix_sums, sliding_min, span_has
 from goalline.llm.tables import doc_key, read, text_bytes, total_bytes
 
 LENGTH = 100
-BLOCK_BYTES = 16 << 20
-"""Text that one suffix array covers; bounds the memory of a task."""
+BLOCK_BYTES = 2 << 20
+"""Text that one suffix array covers; a task needs about a hundred times as much memory."""
 
 
 def content_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
