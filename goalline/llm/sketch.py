@@ -37,6 +37,13 @@ class Sketch:
     def __init__(self, bits: np.ndarray, width: int):
         self.bits, self.width = bits, width
 
+    def __getstate__(self) -> tuple[bytes, int, int]:
+        return pa.compress(self.bits, codec="zstd", asbytes=True), len(self.bits), self.width
+
+    def __setstate__(self, state: tuple[bytes, int, int]) -> None:
+        packed, size, self.width = state
+        self.bits = np.frombuffer(pa.decompress(packed, decompressed_size=size, codec="zstd"), np.uint8)
+
     def may_repeat(self, hashes: np.ndarray) -> np.ndarray:
         found = np.ones(len(hashes), bool)
         for row in range(ROWS):
