@@ -7,26 +7,41 @@ be told apart from a missing one and read as NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MALFORMED_JSON = "malformed_json"
 MISSING_MATCH_ID = "missing_match_id"
 
 
+def _seal(payload: Column) -> Column:
+    return F.xxhash64(payload)
+
+
 def parse_payload(payload: Column) -> Column:
-    """VARIANT of the payload, NULL when it is not valid JSON."""
-    return F.try_parse_json(payload)
+    """VARIANT of an array with the payload and its hash; NULL when that is not valid JSON.
+
+    The JSON parser stops after the first value of a text. Inside an array nothing may
+    follow it unnoticed: the hash only comes second if the payload is one value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), _seal(payload).cast("string"), F.lit("]")))
 
 
 def is_json_object(payload: Column, variant: Column) -> Column:
     """True when the payload parsed and is a single JSON object."""
-    return variant.isNotNull() & F.ltrim(payload).startswith("{")
+    single = F.try_variant_get(variant, "$[1]", "bigint") == _seal(payload)
+    opens = F.ltrim(payload, F.lit(" \t\r\n")).startswith("{")
+    return F.coalesce(variant.isNotNull() & single & opens, F.lit(False))
+
+
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let the session's JSON parser take objects that name a member twice (the last one counts)."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def member(variant: Column, name: str) -> Column:
     """The member `name` as VARIANT; NULL when absent."""
-    return F.variant_get(variant, f"$.{name}", "variant")
+    return F.variant_get(variant, f"$[0].{name}", "variant")
 
 
 def member_type(variant: Column, name: str) -> Column:
@@ -46,7 +61,7 @@ def error_type(payload: Column, variant: Column) -> Column:
     """'malformed_json' when the payload is not one JSON object; else
     'missing_match_id' when match_id is absent, null or an empty string; else NULL."""
     kind = member_type(variant, "match_id")
-    text = F.try_variant_get(variant, "$.match_id", "string")
+    text = F.try_variant_get(variant, "$[0].match_id", "string")
     missing = kind.isNull() | (kind == "VOID") | ((kind == "STRING") & (text == ""))
     return (
         F.when(~is_json_object(payload, variant), F.lit(MALFORMED_JSON))
@@ -73,15 +88,15 @@ def typed_values(variant: Column, kinds: dict[str, Column]) -> list[Column]:
     the right type, numbers as decimal(38,6) (integral check comes later)."""
     out = []
     for n in STRING_MEMBERS:
-        out.append(F.when(kinds[n] == "STRING", F.try_variant_get(variant, f"$.{n}", "string")).alias(n))
+        out.append(F.when(kinds[n] == "STRING", F.try_variant_get(variant, f"$[0].{n}", "string")).alias(n))
     for n in BOOLEAN_MEMBERS:
-        out.append(F.when(kinds[n] == "BOOLEAN", F.try_variant_get(variant, f"$.{n}", "boolean")).alias(n))
+        out.append(F.when(kinds[n] == "BOOLEAN", F.try_variant_get(variant, f"$[0].{n}", "boolean")).alias(n))
     for n in INTEGRAL_MEMBERS + ["match_id"]:
-        out.append(F.when(is_number_type(kinds[n]), F.try_variant_get(variant, f"$.{n}", "decimal(38,6)"))
+        out.append(F.when(is_number_type(kinds[n]), F.try_variant_get(variant, f"$[0].{n}", "decimal(38,6)"))
                    .alias(f"_num_{n}"))
-    out.append(F.when(kinds["match_id"] == "STRING", F.try_variant_get(variant, "$.match_id", "string"))
+    out.append(F.when(kinds["match_id"] == "STRING", F.try_variant_get(variant, "$[0].match_id", "string"))
                .alias("_str_match_id"))
-    out.append(F.when(is_number_type(kinds["match_id"]), F.try_variant_get(variant, "$.match_id", "string"))
+    out.append(F.when(is_number_type(kinds["match_id"]), F.try_variant_get(variant, "$[0].match_id", "string"))
                .alias("_raw_match_id"))
     return out
 

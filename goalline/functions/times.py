@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 ISO_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-_OFFSET = r"([+-])([0-9]{2}):([0-9]{2})$"
+_OFFSET = r"([+-])([0-9]{2}):([0-9]{2})\z"
 
 
 def parse_utc_timestamp(text: Column) -> Column:
@@ -23,7 +23,7 @@ def parse_utc_timestamp(text: Column) -> Column:
     so the session time zone never enters the result.
     """
     t = F.trim(text)
-    local = F.regexp_replace(t, r"(Z|[+-][0-9]{2}:[0-9]{2})$", "")
+    local = F.regexp_replace(t, r"(Z|[+-][0-9]{2}:[0-9]{2})\z", "")
     base = F.when(t.rlike(ISO_PATTERN), local.try_cast("timestamp_ntz"))
     sign = F.when(F.regexp_extract(t, _OFFSET, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     hours = F.regexp_extract(t, _OFFSET, 2)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalline.functions.payloads import (
+    accept_repeated_members,
     error_type,
     integral,
     is_json_object,
@@ -31,6 +32,7 @@ from goalline.schema import GOAL_COLUMNS, GOAL_FIELDS
 
 def classify_records(records: DataFrame) -> DataFrame:
     """Add `error_type`: 'malformed_json', 'missing_match_id' or NULL (good)."""
+    accept_repeated_members(records.sparkSession)
     v = parse_payload(F.col("payload"))
     return spread_rows(records).withColumn("error_type", error_type(F.col("payload"), v))
 
@@ -45,6 +47,7 @@ def parse_goal_records(records: DataFrame, keep: list[str] | None = None) -> Dat
     """
     keep = keep if keep is not None else ["seq", "arrival_ts"]
     payload = F.col("payload")
+    accept_repeated_members(records.sparkSession)
     parsed = spread_rows(records).select(*keep, payload, parse_payload(payload).alias("_v"))
     v = F.col("_v")
     typed = parsed.select(*keep, payload, v, *typed_members(v))
@@ -170,13 +173,13 @@ def _agreed(c: str) -> Column:
 def match_lookup(m: DataFrame) -> DataFrame:
     """One row per join key with the fields all qualifying match rows agree on.
 
-    Keys: '#<match_id>' for numeric ids, and 'match_<kick-off date>_<home>_<away>'
+    Keys: '#<match_id>' for numeric ids, and '=match_<kick-off date>_<home>_<away>'
     for goals that name their match in text. Both key kinds share one column so
     goals join the match table in a single shuffle join.
     """
     by_id = F.concat(F.lit("#"), F.col("match_id").cast("string"))
     by_text = F.concat(
-        F.lit("match_"), F.date_format("date_utc", "yyyy-MM-dd"), F.lit("_"),
+        F.lit("=match_"), F.date_format("date_utc", "yyyy-MM-dd"), F.lit("_"),
         F.col("home_team"), F.lit("_"), F.col("away_team"),
     )
     keyed = m.select(
@@ -195,7 +198,7 @@ def match_lookup(m: DataFrame) -> DataFrame:
 def goal_join_key(goals: DataFrame) -> Column:
     return F.when(
         F.col("match_id").isNotNull(), F.concat(F.lit("#"), F.col("match_id").cast("string"))
-    ).otherwise(F.col("match_key"))
+    ).otherwise(F.concat(F.lit("="), F.col("match_key")))
 
 
 def enrich_goals(goals: DataFrame, m: DataFrame) -> DataFrame:

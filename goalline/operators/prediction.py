@@ -22,6 +22,7 @@ from goalline.storage import cut_lineage
 
 LABELS = ["p_home", "p_draw", "p_away"]
 BLEND_WEIGHTS = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+CERTAINTY = 2.0  # standard errors by which a blend must win on the held-out season
 _STATS = ["games", "ppg", "gfpg", "gapg", "known"]
 
 
@@ -97,23 +98,18 @@ def _predict(model, rows: DataFrame) -> DataFrame:
 
 def _base_rates(train: DataFrame) -> list[float]:
     row = train.agg(*[F.avg((F.col("label") == i).cast("double")).alias(n) for i, n in enumerate(LABELS)]).first()
-    return [row[n] for n in LABELS]
+    return [row[n] if row[n] is not None else 1 / len(LABELS) for n in LABELS]
 
 
 def _blend(df: DataFrame, w: float, base: list[float]) -> DataFrame:
     return df.withColumns({n: F.lit(w) * F.col(n) + F.lit(1 - w) * F.lit(base[i]) for i, n in enumerate(LABELS)})
 
 
-def _log_loss(df: DataFrame) -> Column:
-    p = F.when(F.col("label") == 0, F.col("p_home")).when(F.col("label") == 1, F.col("p_draw")).otherwise(F.col("p_away"))
-    return F.avg(-F.log(F.greatest(p, F.lit(1e-15))))
-
-
 def _blended_loss(w: float, base: list[float]) -> Column:
-    """Mean log loss of the blend with weight `w`, as one aggregate."""
+    """Log loss of a match under the blend with weight `w`."""
     probs = [F.lit(w) * F.col(n) + F.lit(1 - w) * F.lit(base[i]) for i, n in enumerate(LABELS)]
     p = F.when(F.col("label") == 0, probs[0]).when(F.col("label") == 1, probs[1]).otherwise(probs[2])
-    return F.avg(-F.log(F.greatest(p, F.lit(1e-15))))
+    return -F.log(F.greatest(p, F.lit(1e-15)))
 
 
 def outcome_prediction(m: DataFrame, target_season: str) -> DataFrame:
@@ -124,7 +120,7 @@ def outcome_prediction(m: DataFrame, target_season: str) -> DataFrame:
     form = cut_lineage(team_form(played))
     history = played.filter(F.col("season") < target_season)
     seasons = [r[0] for r in history.select("season").distinct().orderBy(F.col("season").desc()).limit(1).collect()]
-    weight = 1.0
+    weight = 0.0
     if seasons:
         held_out = seasons[0]
         fit_part = _with_features(history.filter(F.col("season") < held_out), form)
@@ -132,17 +128,23 @@ def outcome_prediction(m: DataFrame, target_season: str) -> DataFrame:
         if fit_part.limit(1).count() and check.limit(1).count():
             scored = _predict(_fit(fit_part), check).select("label", *LABELS).cache()
             base = _base_rates(fit_part)
-            row = scored.agg(*[_blended_loss(w, base).alias(f"w{i}") for i, w in enumerate(BLEND_WEIGHTS)]).first()
-            losses = {w: row[f"w{i}"] for i, w in enumerate(BLEND_WEIGHTS)}
-            weight = min(BLEND_WEIGHTS, key=lambda w: (losses[w], -w))
+            # the model must beat the class frequencies by more than chance explains
+            gains = [_blended_loss(0.0, base) - _blended_loss(w, base) for w in BLEND_WEIGHTS]
+            sure = [F.avg(g) - CERTAINTY * F.stddev_samp(g) / F.sqrt(F.count(g)) for g in gains]
+            row = scored.agg(*[s.alias(f"w{i}") for i, s in enumerate(sure)]).first()
+            best = max(range(len(BLEND_WEIGHTS)), key=lambda i: row[i] or 0.0)
+            weight = BLEND_WEIGHTS[best] if (row[best] or 0.0) > 0 else 0.0
             scored.unpersist()
     train = _with_features(history, form)
     target = played.filter(F.col("season") == target_season)
     first = target.groupBy("match_id").agg(
         F.min(F.struct("home_team_id", "away_team_id", "season")).alias("_r")
     ).select("match_id", "_r.*")
-    model = _fit(train)
     base = _base_rates(train)
+    if not weight:
+        total = sum(base)
+        return first.select("match_id", *[F.lit(p / total).alias(n) for n, p in zip(LABELS, base)])
+    model = _fit(train)
     out = _blend(_predict(model, _with_features(first, form)), weight, base)
     total = F.col("p_home") + F.col("p_draw") + F.col("p_away")
     return out.select("match_id", *[(F.col(n) / total).alias(n) for n in LABELS])

@@ -33,6 +33,7 @@ from goalline.operators.measures import (
     total_score,
 )
 from goalline.schema import MATCH_COLUMNS
+from goalline.storage import materialize
 
 
 def _desc(c: str) -> Column:
@@ -518,9 +519,8 @@ def slice_matches(
     Positions are computed without funnelling rows through one task: the rows
     are range-partitioned and sorted within partitions, numbered inside each
     partition, and shifted by the sizes of the earlier partitions (a table of
-    one row per partition, safe to broadcast). Both branches read the same
-    range exchange within one plan, so partition membership agrees; rows tied
-    on the sort key may trade positions, which leaves the result valid.
+    one row per partition, safe to broadcast). The numbered rows are written
+    once and read back, so both uses see the same partitions.
     """
     # the per-row tie-breaker lets the range partitioner split a hot key
     order = [F.col(order_by).asc_nulls_last(), F.col("_tie")]
@@ -529,8 +529,11 @@ def slice_matches(
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
-    numbered = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    numbered = materialize(
+        ranged.withColumn("_part", F.spark_partition_id()).withColumn(
+            "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+        ),
+        "numbered_matches",
     )
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
@@ -544,6 +547,7 @@ def slice_matches(
     return (
         numbered.join(F.broadcast(offsets), "_part")
         .filter(cond)
+        .orderBy("_part", "_local")
         .select(*m.columns)
     )
 

@@ -27,7 +27,7 @@ def hot_partition_keys(records: DataFrame, min_share: float = 0.01) -> DataFrame
 def _delay_seconds() -> F.Column:
     """arrival_ts - event_ts in seconds, computed on the wall clocks themselves
     (both hold UTC), so no session time zone or daylight-saving shift enters."""
-    return F.expr("timestampdiff(MICROSECOND, event_ts, arrival_ts)") / F.lit(1_000_000.0)
+    return F.expr("CAST(CAST(arrival_ts - event_ts AS INTERVAL SECOND) AS DECIMAL(20, 6))").cast("double")
 
 
 def late_goal_arrivals(records: DataFrame, max_delay_hours: float = 24.0) -> DataFrame:
@@ -66,7 +66,7 @@ def delivery_lag_by_shard(records: DataFrame, target_seconds: float = 300.0) ->
     goals = parse_goal_records(records, keep=["shard_id", "arrival_ts"]).filter(F.col("event_ts").isNotNull())
     late = _delay_seconds() > F.lit(target_seconds)
     return (
-        goals.groupBy(F.date_trunc("hour", "arrival_ts").alias("hour_start"), "shard_id")
+        goals.groupBy(F.date_trunc("hour", "arrival_ts").cast("timestamp_ntz").alias("hour_start"), "shard_id")
         .agg(F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late_records"))
         .withColumn("late_share", F.col("late_records") / F.col("records"))
     )

@@ -48,7 +48,8 @@ def discover_table(spark: SparkSession, name: str, path: str, format: str = "par
 
     The schema is merged over all files, so columns that appear in newer files
     are added (ALTER TABLE ADD COLUMNS); partition folders are discovered and
-    recovered. Existing columns keep their declared types.
+    recovered. Existing columns keep their declared types; partition columns are
+    text, so a later folder may hold any value.
     """
     reader = spark.read.format(format)
     if format == "parquet":
@@ -65,7 +66,7 @@ def discover_table(spark: SparkSession, name: str, path: str, format: str = "par
     else:
         _ensure_database(spark, name)
         data_fields = [f for f in found.schema.fields if f.name not in parts]
-        part_fields = [found.schema[p] for p in parts]
+        part_fields = [T.StructField(p, T.StringType()) for p in parts]
         schema = T.StructType(data_fields + part_fields)
         opts = " OPTIONS (header 'true')" if format == "csv" else ""
         spark.sql(

@@ -13,6 +13,9 @@ from goalline.streaming.sources import read_event_stream, trigger_options
 DELIVERY_INTERVAL = "300 seconds"
 DELIVERY_MAX_BYTES = str(5 * 1024 * 1024)
 
+RECORD_END = "\x1e\n"
+"""Ends a line of the archive: JSON text cannot hold this control character."""
+
 
 def arrival_partitions(stream: DataFrame) -> list:
     """Zero-padded year, month and day of arrival (UTC wall clock)."""
@@ -30,12 +33,13 @@ def archive_raw_events(
     """Archive payloads byte for byte, one line per record, gzip-compressed.
 
     The file sink commits each batch atomically through its metadata log, so
-    a restart from the checkpoint neither loses nor repeats records. Payloads
-    are assumed to hold no line breaks (JSON records never do).
+    a restart from the checkpoint neither loses nor repeats records. Lines end
+    in RECORD_END, so a payload may hold line breaks of its own.
     """
     lines = stream.select(F.col("payload").alias("value"), *arrival_partitions(stream))
     return (
         lines.writeStream.format("text")
+        .option("lineSep", RECORD_END)
         .option("compression", "gzip")
         .option("checkpointLocation", checkpoint)
         .partitionBy("year", "month", "day")
@@ -64,6 +68,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema("value string, year string, month string, day string")
         .format("text")
+        .option("lineSep", RECORD_END)
         .load(path)
         .select(F.col("value").alias("payload"), "year", "month", "day")
     )
