@@ -230,15 +230,15 @@ def remove_repeated_bytes(
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earlier = Earlier()
-        rows, distinct, size = [], {}, 0
+        rows, distinct, size, before = [], {}, 0, None
 
         def solve():
             flags = repeated_starts(list(distinct), length, earlier)
             out = []
             seen = set()
             for doc, version, start, k, n in rows:
-                if (k, doc, start) in seen or k not in seen:
-                    seen.update((k, (k, doc, start)))
+                if k not in seen:
+                    seen.add(k)
                     for a, b in zip(*(x.tolist() for x in flag_runs(flags[k]))):
                         out.append((doc, version, start + a, start + b + length - 1))
                 else:
@@ -248,6 +248,9 @@ def remove_repeated_bytes(
 
         for batch in batches:
             for doc, version, start, data in zip(*(batch.column(c).to_pylist() for c in ("doc", "version", "start", "bytes"))):
+                if (doc, version, start) == before:
+                    continue  # a repeated row of the same document
+                before = doc, version, start
                 if data not in distinct:
                     distinct[data] = len(distinct)
                     size += len(data)
@@ -261,7 +264,7 @@ def remove_repeated_bytes(
     spans = (
         texts.mapInArrow(suspects, "signature long, doc long, version long, start long, bytes binary")
         .repartition("signature")
-        .sortWithinPartitions("doc", "start")
+        .sortWithinPartitions("doc", "start", "version")
         .mapInArrow(find, "doc long, version long, first long, last long")
         .groupBy("doc", "version")
         .agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
