@@ -8,9 +8,9 @@ Two documents are linked when their sets of word shingles overlap by at least
   of `BAND_HASHES` permutations; with 30 bands of four values a pair at the threshold
   shares no band with probability 1.2e-7.
 * Documents with equal shingle sets are one class; only its smallest id goes on.
-* Classes in one bucket are compared with its first member, then, while the bucket still
-  holds different components, with the next 4, 16, ... members. That finds every link
-  between components without ever listing all pairs of a group of copies.
+* Classes in one bucket are compared with one of them, then, while the bucket still holds
+  different components, with the next 16, 256, ... members, those of small components first.
+  That finds every link between components without listing all pairs of a group of copies.
 
 Defined cases: texts with fewer words than a shingle have one shingle of all their words;
 texts without words are linked with nothing; a NULL id sorts before all others; rows that share an
@@ -95,23 +95,23 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     )
 
 
-def _links(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame | None:
+def _links(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Enough confirmed links to connect all that is linked. `members` holds bucket, doc, n."""
-    links, hubs = None, 1
-    order = Window.partitionBy("bucket").orderBy("doc")
+    links, components, hubs = None, None, 1
+    order = Window.partitionBy("bucket").orderBy("peers", "doc")
     while True:
-        first = members.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= hubs)
-        hub = first.select("bucket", F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"))
-        near = (100 * F.least("n", "n_a") >= similarity * F.greatest("n", "n_a")) & (F.col("component") != F.col("of_a"))
-        pairs = members.join(hub, "bucket").where((F.col("doc") > F.col("a")) & near).select("a", F.col("doc").alias("b")).distinct()
+        peers = members.groupBy("bucket", "component").agg(F.count("*").alias("peers"))
+        first = members.join(peers, ["bucket", "component"]).withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= hubs)
+        first = materialize(first.select("bucket", F.col("doc").alias("hub"), F.col("n").alias("n_hub"), F.col("component").alias("of_hub")), "near-hubs")
+        near = (100 * F.least("n", "n_hub") >= similarity * F.greatest("n", "n_hub")) & (F.col("component") != F.col("of_hub"))
+        pairs = members.join(first, "bucket").where(near).select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct()
         found = materialize(_confirmed(pairs, sets, similarity), "near-links")
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
-        last = first.groupBy("bucket").agg(F.max("doc").alias("last"))
+        if components is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            components = connected_components(links)
         rest = (
             members.drop("component")
-            .join(last, "bucket")
-            .where("doc > last")
+            .join(first.select("bucket", F.col("hub").alias("doc")), ["bucket", "doc"], "left_anti")
             .join(components.withColumnRenamed("node", "doc"), "doc", "left")
             .select("bucket", "doc", "n", F.coalesce("component", "doc").alias("component"))
         )
@@ -119,7 +119,7 @@ def _links(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame |
         members = materialize(rest.join(open_, "bucket", "left_semi"), "near-members")
         if members.isEmpty():
             return components
-        hubs *= 4
+        hubs *= 16
 
 
 def group_near_duplicates(
