@@ -448,27 +448,21 @@ def home_away_goals(m: DataFrame) -> DataFrame:
 
 def high_scoring_matches(m: DataFrame, min_goals: int = 4) -> DataFrame:
     """Matches with at least `min_goals` goals, with venue, crowd and outcome."""
-    return (
-        m.filter(total_score() >= min_goals)
-        .select(
-            "match_id", "date_utc", "home_team", "away_team", "fulltime_home", "fulltime_away",
-            total_score().alias("total_goals"),
-            "competition_name", "season", "stadium", "attendance", "match_outcome",
-        )
-        .orderBy(_desc("total_goals"), _desc("date_utc"), _asc("match_id"))
+    found = m.filter(total_score() >= min_goals).select(
+        "match_id", "date_utc", "home_team", "away_team", "fulltime_home", "fulltime_away",
+        total_score().alias("total_goals"),
+        "competition_name", "season", "stadium", "attendance", "match_outcome",
     )
+    return sort_spread(found, _desc("total_goals"), _desc("date_utc"), _asc("match_id"))
 
 
 def high_scoring_matches_basic(m: DataFrame, min_goals: int = 4) -> DataFrame:
     """Matches with at least `min_goals` goals, nine columns."""
-    return (
-        m.filter(total_score() >= min_goals)
-        .select(
-            "match_id", "date_utc", "home_team", "away_team", "fulltime_home", "fulltime_away",
-            total_score().alias("total_goals"), "competition_name", "season",
-        )
-        .orderBy(_desc("total_goals"), _desc("date_utc"), _asc("match_id"))
+    found = m.filter(total_score() >= min_goals).select(
+        "match_id", "date_utc", "home_team", "away_team", "fulltime_home", "fulltime_away",
+        total_score().alias("total_goals"), "competition_name", "season",
     )
+    return sort_spread(found, _desc("total_goals"), _desc("date_utc"), _asc("match_id"))
 
 
 MATCH_DETAIL_COLUMNS = [

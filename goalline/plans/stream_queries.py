@@ -10,14 +10,13 @@ jobs with a processing-time trigger.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from goalline.sources.tables import match_results, table_path
 from goalline.storage import fresh_dir
 from goalline.streaming import archive, goals, routing, tallies
-from goalline.streaming.merge import read_latest_version
 from goalline.streaming.sources import read_event_stream
 
 
@@ -66,41 +65,31 @@ def enrich_goal_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         matches=match_results(spark, data_dir), enriched_path=f"{root}/goals_enriched",
         state_partitions=_state_partitions(spark),
     ))
-    return goals.read_enriched_store(spark, f"{root}/goals_enriched")
+    return goals.read_enriched_store(spark, f"{root}/goals_enriched", match_results(spark, data_dir))
 
 
-def _complete_tally(spark: SparkSession, data_dir: str, build, name: str) -> DataFrame:
+def _tally(spark: SparkSession, data_dir: str, build: Callable[[DataFrame], DataFrame], keys: list[str], name: str) -> DataFrame:
     root = fresh_dir(spark, name)
     tally = build(goal_record_stream(spark, data_dir))
-    _run(tallies.run_complete_tally(tally, f"{root}/{name}", f"{root}/_checkpoint",
-                                    state_partitions=_state_partitions(spark)))
-    return read_latest_version(spark, f"{root}/{name}", tally.schema)
+    _run(tallies.run_tally(tally, f"{root}/tally", f"{root}/_checkpoint", state_partitions=_state_partitions(spark)))
+    return tallies.read_tally(spark, f"{root}/tally", tally.schema, keys)
 
 
 def stream_goals_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _complete_tally(spark, data_dir, tallies.goals_by_league_tally, "goals_by_league")
+    """Goal records and mean minute per league, kept current over the stream."""
+    return _tally(spark, data_dir, tallies.goals_by_league_tally, tallies.LEAGUE_KEYS, "goals_by_league")
 
 
 def stream_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _complete_tally(spark, data_dir, tallies.error_counts_tally, "error_counts")
+    """Records per arrival day and error type, kept current over the stream."""
+    return _tally(spark, data_dir, tallies.error_counts_tally, tallies.ERROR_KEYS, "error_counts")
 
 
 def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_dir(spark, "hourly_intake")
-    _run(tallies.run_hourly_intake(spark, goal_record_stream(spark, data_dir), f"{root}/intake",
-                                   f"{root}/_checkpoint", state_partitions=_state_partitions(spark)))
-    return tallies.read_hourly_intake(spark, f"{root}/intake")
+    """Records, bytes and errors per arrival hour and shard, kept current over the stream."""
+    return _tally(spark, data_dir, tallies.hourly_intake_tally, tallies.INTAKE_KEYS, "hourly_intake")
 
 
 def stream_match_goal_tally(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_dir(spark, "match_tally")
-    _run(tallies.run_match_tally(spark, goal_record_stream(spark, data_dir), f"{root}/tally", f"{root}/_checkpoint",
-                                 state_partitions=_state_partitions(spark)))
-    schema = T.StructType([
-        T.StructField("match_key", T.StringType()), T.StructField("goal_records", T.LongType()),
-        T.StructField("first_arrival", T.TimestampNTZType()), T.StructField("last_arrival", T.TimestampNTZType()),
-        T.StructField("bucket", T.IntegerType()),
-    ])
-    return spark.read.schema(schema).parquet(f"{root}/tally").select(
-        "match_key", "goal_records", "first_arrival", "last_arrival"
-    )
+    """Goal records and first and last arrival per match, kept current over the stream."""
+    return _tally(spark, data_dir, tallies.match_goal_tally, tallies.MATCH_KEYS, "match_tally")

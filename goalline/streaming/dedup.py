@@ -1,15 +1,4 @@
-"""Earliest row per event id across micro-batches, kept in streaming state.
-
-A streaming aggregation per event id (update mode) keeps the best row seen so
-far (earliest goal time, then the smallest remaining columns in table order,
-NULLs last) and the set of year/month partitions its rows have ever fallen in.
-The stored copy of an event, if any, is its previous best row, which lies in
-one of those months; so a batch rewrites only the months of the events it
-touched, and never scans the whole store. The state lives in the JVM state
-store (no Python), and both aggregates combine partially before the shuffle,
-so a heavily re-sent event does not gather its rows in one task; the month
-set stays small because it holds distinct months, not rows.
-"""
+"""The earliest row of each goal event, for streams and for the stores they fill."""
 
 from __future__ import annotations
 
@@ -21,24 +10,17 @@ from goalline.schema import GOAL_COLUMNS
 _RANKED = [c for c in GOAL_COLUMNS if c not in ("event_id", "event_ts")]
 
 
-def _month_key() -> F.Column:
-    return F.date_format("event_ts", "yyyy-MM")
-
-
-def earliest_changes(clean_stream: DataFrame) -> DataFrame:
-    """For every event id touched by a batch: its best row so far and
-    `months`, the 'yyyy-MM' partitions any of its rows ever fell in.
+def earliest_per_event(goals: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """For every event id its row with the earliest goal time, then the smallest
+    remaining columns in table order, NULLs last; `extra` columns stay with their row.
 
-    `clean_stream` holds trimmed goals with match key and time (canonical
-    columns). Use with output mode 'update'.
+    On a stream (output mode 'update') each batch gives the best row so far of the
+    events it touched, from the JVM state store. Rows combine before the shuffle,
+    so a heavily re-sent event does not gather in one task.
     """
+    extra = extra or []
     parts = [F.col("event_ts")]
     for c in _RANKED:
         parts += [F.col(c).isNull().alias(f"_n_{c}"), F.col(c).alias(c)]
-    state = clean_stream.groupBy("event_id").agg(
-        F.min(F.struct(*parts)).alias("_best"),
-        F.collect_set(_month_key()).alias("months"),
-    )
-    return state.select(
-        "event_id", *[F.col("_best")[c].alias(c) for c in ["event_ts"] + _RANKED], "months"
-    ).select(*GOAL_COLUMNS, "months")
+    best = goals.groupBy("event_id").agg(F.min(F.struct(*parts, *extra)).alias("_best"))
+    return best.select("event_id", *[F.col("_best")[c].alias(c) for c in ["event_ts", *_RANKED, *extra]]).select(*GOAL_COLUMNS, *extra)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,17 +10,12 @@ from goalline.operators import goals as g
 from goalline.plans.jobs import with_goal_month
 from goalline.schema import GOAL_COLUMNS, GOAL_SCHEMA
 from goalline.storage import cut_lineage
-from goalline.streaming.dedup import earliest_changes
-from goalline.streaming.merge import read_store, rewrite_partitions
+from goalline.streaming.dedup import earliest_per_event
 from goalline.streaming.sources import start, trigger_options
+from goalline.streaming.store import append_batch, read_batches
 
-_PART = [T.StructField("year", T.StringType()), T.StructField("month", T.StringType())]
-CLEAN_STORE_SCHEMA = T.StructType(GOAL_SCHEMA.fields + _PART)
-
-
-def _enriched_schema(lookup: DataFrame) -> T.StructType:
-    extra = [f for f in lookup.schema.fields if f.name != "_key"]
-    return T.StructType(GOAL_SCHEMA.fields + extra + _PART)
+MONTH = ["year", "month"]
+_MONTH_FIELDS = [T.StructField(c, T.StringType()) for c in MONTH]
 
 
 def clean_goal_stream(
@@ -37,31 +31,29 @@ def clean_goal_stream(
     """Keep a clean goal store (one row per event id, earliest goal time) under
     year=/month= of the goal time, from good records of the stream.
 
-    Late records are never dropped: a late re-send with an earlier time
-    replaces the stored row, also when it moves to another month. The best
-    row per event id and the months its rows fell in are kept in streaming
-    state, so a batch rewrites only the months of the events it touched. When
+    Late records are never dropped. The best row so far of each event id is kept in
+    streaming state; a batch appends that row for the events it touched, and readers
+    take the earliest of an event's stored rows, whichever months they lie in. When
     `matches` and `enriched_path` are given, the same batches keep an enriched
     copy, joined with a match lookup built once before the stream starts (a
     stream-static join).
     """
     lookup = cut_lineage(g.match_lookup(matches)) if matches is not None and enriched_path else None
     prepared = g.drop_unkeyed(g.trim_goal_text(g.parse_goal_records(stream, keep=[])))
-    changes = earliest_changes(prepared)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = cut_lineage(with_goal_month(batch))
-        old = [
-            tuple(r[0].split("-")) for r in rows.select(F.explode("months")).distinct().collect()
-        ]
-        rewrite_partitions(spark, rows, store_path, ["event_id"], ["year", "month"], CLEAN_STORE_SCHEMA, old)
-        if lookup is not None:
-            enriched = with_goal_month(g.enrich_goals_with_lookup(rows.select(*GOAL_COLUMNS), lookup))
-            rewrite_partitions(spark, enriched, enriched_path, ["event_id"], ["year", "month"],
-                               _enriched_schema(lookup), old)
+        if lookup is None:
+            append_batch(with_goal_month(batch), batch_id, store_path, MONTH)
+            return
+        batch.persist()
+        try:
+            append_batch(with_goal_month(batch), batch_id, store_path, MONTH)
+            append_batch(with_goal_month(g.enrich_goals_with_lookup(batch, lookup)), batch_id, enriched_path, MONTH)
+        finally:
+            batch.unpersist()
 
     writer = (
-        changes.writeStream.foreachBatch(write_batch)
+        earliest_per_event(prepared).writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .outputMode("update")
         .trigger(**trigger_options(interval))
@@ -71,11 +63,12 @@ def clean_goal_stream(
 
 def read_clean_store(spark: SparkSession, path: str) -> DataFrame:
     """The clean goal store; empty before its first good record."""
-    store = read_store(spark, path, CLEAN_STORE_SCHEMA)
-    store = store if store is not None else spark.createDataFrame([], CLEAN_STORE_SCHEMA)
-    return store.select(*GOAL_COLUMNS)
+    return earliest_per_event(read_batches(spark, path, T.StructType(GOAL_SCHEMA.fields + _MONTH_FIELDS)))
 
 
-def read_enriched_store(spark: SparkSession, path: str) -> DataFrame:
-    cols = GOAL_COLUMNS + ["matched"] + [alias for _, alias in g.ENRICH_COLUMNS]
-    return spark.read.parquet(path).select(*cols)
+def read_enriched_store(spark: SparkSession, path: str, matches: DataFrame) -> DataFrame:
+    """The enriched goal store; empty before its first good record. `matches` gives
+    the types of the match columns."""
+    extra = [f for f in g.match_lookup(matches).schema.fields if not f.name.startswith("_")]
+    fields = GOAL_SCHEMA.fields + extra + _MONTH_FIELDS
+    return earliest_per_event(read_batches(spark, path, T.StructType(fields)), ["matched", *[alias for _, alias in g.ENRICH_COLUMNS]])

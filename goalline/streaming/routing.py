@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from goalline.operators.goals import classify_records
-from goalline.streaming.merge import read_store
+from goalline.streaming.store import read_batches
 from goalline.streaming.sources import trigger_options
 
 
@@ -57,13 +57,11 @@ def route_errors(
 def read_routed(spark: SparkSession, good_path: str, error_path: str) -> DataFrame:
     """Both stores read back as one table: seq, arrival_date, payload, error_type.
     A store that never received a record reads as empty."""
-    good_schema = T.StructType.fromDDL("seq bigint, payload string, arrival_date date, batch_id bigint")
+    good_schema = T.StructType.fromDDL("seq bigint, payload string, arrival_date date")
     bad_schema = T.StructType.fromDDL(
-        "seq bigint, payload string, arrival_date date, error_type string, batch_id bigint"
+        "seq bigint, payload string, arrival_date date, error_type string"
     )
-    good = read_store(spark, good_path, good_schema)
-    bad = read_store(spark, error_path, bad_schema)
-    good = good if good is not None else spark.createDataFrame([], good_schema)
-    bad = bad if bad is not None else spark.createDataFrame([], bad_schema)
+    good = read_batches(spark, good_path, good_schema)
+    bad = read_batches(spark, error_path, bad_schema)
     cols = ["seq", "arrival_date", "payload", "error_type"]
     return good.withColumn("error_type", F.lit(None).cast("string")).select(*cols).unionByName(bad.select(*cols))

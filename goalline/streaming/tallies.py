@@ -1,11 +1,9 @@
 """Live tallies over the goal stream, kept current as records arrive.
 
-Small tallies (per league, per arrival day and error type) run in complete
-mode: every update stores the whole tally as a new version. Tallies whose key
-set grows with the stream (per match; per hour and shard) run in update mode
-and upsert only the changed keys, into hash buckets or day partitions.
-All aggregations combine partially before the shuffle, so a heavily replayed
-match key does not gather its rows in one task.
+Every tally runs in update mode: a batch appends the new figures of the keys it
+touched, and readers take each key's latest. All aggregations combine partially
+before the shuffle, so a heavily replayed match key does not gather its rows in
+one task.
 """
 
 from __future__ import annotations
@@ -16,10 +14,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from goalline.operators.goals import classify_records, parse_goal_records
-from goalline.streaming.merge import upsert, write_version
 from goalline.streaming.sources import start, trigger_options
+from goalline.streaming.store import append_batch, read_latest
 
-TALLY_BUCKETS = 64
+LEAGUE_KEYS = ["league"]
+ERROR_KEYS = ["arrival_date", "error_type"]
+INTAKE_KEYS = ["hour_start", "shard_id"]
+MATCH_KEYS = ["match_key"]
 
 
 def goals_by_league_tally(stream: DataFrame) -> DataFrame:
@@ -53,37 +54,6 @@ def hourly_intake_tally(stream: DataFrame) -> DataFrame:
     )
 
 
-def run_hourly_intake(
-    spark: SparkSession, stream: DataFrame, path: str, checkpoint: str, interval: str | None = None,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Update-mode hourly intake upserted into day partitions: a batch rewrites
-    only the days of the hours it touched (late records reach back to their
-    own day), so the work per update does not grow with the stream's history."""
-    tally = hourly_intake_tally(stream)
-    schema = T.StructType(tally.schema.fields + [T.StructField("day", T.StringType())])
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("day", F.date_format("hour_start", "yyyy-MM-dd"))
-        upsert(spark, dated, path, ["hour_start", "shard_id"], ["day"], schema, key_fixes_partition=True)
-
-    writer = (
-        tally.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger_options(interval))
-    )
-    return start(writer, state_partitions)
-
-
-def read_hourly_intake(spark: SparkSession, path: str) -> DataFrame:
-    schema = T.StructType.fromDDL(
-        "hour_start timestamp_ntz, shard_id string, records bigint, payload_bytes bigint, "
-        "error_records bigint, day string"
-    )
-    return spark.read.schema(schema).parquet(path).drop("day")
-
-
 def match_goal_tally(stream: DataFrame) -> DataFrame:
     goals = parse_goal_records(stream, keep=["arrival_ts"])
     return goals.groupBy("match_key").agg(
@@ -93,38 +63,19 @@ def match_goal_tally(stream: DataFrame) -> DataFrame:
     )
 
 
-def run_complete_tally(
-    tally: DataFrame, path: str, checkpoint: str, interval: str | None = None,
-    state_partitions: int | None = None,
+def run_tally(
+    tally: DataFrame, path: str, checkpoint: str, interval: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
-    """Complete-mode tally; each update is stored whole as a new version."""
+    """Keep a tally of the stream at `path`; the work of an update follows the keys it touched."""
     writer = (
-        tally.writeStream.outputMode("complete")
-        .foreachBatch(lambda batch, batch_id: write_version(batch, batch_id, path))
+        tally.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: append_batch(batch, batch_id, path))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(interval))
     )
     return start(writer, state_partitions)
 
 
-def run_match_tally(
-    spark: SparkSession, stream: DataFrame, path: str, checkpoint: str, interval: str | None = None,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Update-mode per-match tally upserted into buckets of the match key."""
-    tally = match_goal_tally(stream)
-    schema = T.StructType(
-        [f for f in tally.schema.fields] + [T.StructField("bucket", T.IntegerType())]
-    )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        bucketed = batch.withColumn("bucket", F.pmod(F.xxhash64("match_key"), F.lit(TALLY_BUCKETS)).cast("int"))
-        upsert(spark, bucketed, path, ["match_key"], ["bucket"], schema, key_fixes_partition=True)
-
-    writer = (
-        tally.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger_options(interval))
-    )
-    return start(writer, state_partitions)
+def read_tally(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The current figures of a tally, one row per key."""
+    return read_latest(spark, path, schema, keys)

@@ -4,6 +4,7 @@ restart from the same checkpoint must neither lose nor repeat rows."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pyarrow as pa
@@ -12,11 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from goalline.operators import goals as g
+from goalline.plans.jobs import with_goal_month
 from goalline.schema import GOAL_COLUMNS
 from goalline.sources.tables import goal_records, match_results
 from goalline.streaming import archive, goals, routing, tallies
-from goalline.streaming.merge import read_latest_version
 from goalline.streaming.sources import read_event_stream
+from goalline.streaming.store import compact
 from tests.compare import normalized
 
 CUTS = [dt.datetime(2025, 11, 20), dt.datetime(2025, 12, 5), dt.datetime(2025, 12, 20)]
@@ -65,12 +67,14 @@ def test_stream_jobs(spark, data_root, landing, scratch):
         "clean": lambda: goals.clean_goal_stream(
             spark, _stream(spark, landing), f"{out}/clean", f"{out}/c3",
             matches=match_results(spark, f"{data_root}/odd"), enriched_path=f"{out}/enriched"),
-        "league": lambda: tallies.run_complete_tally(
+        "league": lambda: tallies.run_tally(
             tallies.goals_by_league_tally(_stream(spark, landing)), f"{out}/league", f"{out}/c4"),
-        "errors": lambda: tallies.run_complete_tally(
+        "errors": lambda: tallies.run_tally(
             tallies.error_counts_tally(_stream(spark, landing)), f"{out}/errors", f"{out}/c5"),
-        "hourly": lambda: tallies.run_hourly_intake(spark, _stream(spark, landing), f"{out}/hourly", f"{out}/c6"),
-        "tally": lambda: tallies.run_match_tally(spark, _stream(spark, landing), f"{out}/tally", f"{out}/c7"),
+        "hourly": lambda: tallies.run_tally(
+            tallies.hourly_intake_tally(_stream(spark, landing)), f"{out}/hourly", f"{out}/c6"),
+        "tally": lambda: tallies.run_tally(
+            tallies.match_goal_tally(_stream(spark, landing)), f"{out}/matches", f"{out}/c7"),
     }
     # first run, a rerun with no new input, then a run after late files arrive
     for phase in ("first", "rerun", "late"):
@@ -97,21 +101,19 @@ def _check_all(spark, data_root, landing, out, phase):
     expected_clean = g.clean_goals(g.parse_goal_records(records, keep=[]))
     clean = goals.read_clean_store(spark, f"{out}/clean")
     assert normalized(clean.collect()) == normalized(expected_clean.collect()), phase
-    enriched = goals.read_enriched_store(spark, f"{out}/enriched")
+    enriched = goals.read_enriched_store(spark, f"{out}/enriched", match_results(spark, f"{data_root}/odd"))
     expected_enriched = g.enrich_goals(expected_clean, match_results(spark, f"{data_root}/odd"))
     assert normalized(enriched.collect()) == normalized(expected_enriched.collect()), phase
     # tallies against their batch forms
-    hourly = tallies.read_hourly_intake(spark, f"{out}/hourly")
-    assert normalized(hourly.collect()) == normalized(tallies.hourly_intake_tally(records).collect()), phase
-    for name, build in [("league", tallies.goals_by_league_tally), ("errors", tallies.error_counts_tally)]:
+    for name, build, keys in [
+        ("league", tallies.goals_by_league_tally, tallies.LEAGUE_KEYS),
+        ("errors", tallies.error_counts_tally, tallies.ERROR_KEYS),
+        ("hourly", tallies.hourly_intake_tally, tallies.INTAKE_KEYS),
+        ("matches", tallies.match_goal_tally, tallies.MATCH_KEYS),
+    ]:
         expected = build(records)
-        got = read_latest_version(spark, f"{out}/{name}", expected.schema)
+        got = tallies.read_tally(spark, f"{out}/{name}", expected.schema, keys)
         assert normalized(got.collect()) == normalized(expected.collect()), (name, phase)
-    expected_tally = tallies.match_goal_tally(records)
-    got_tally = spark.read.parquet(f"{out}/tally").select(*expected_tally.columns)
-    assert normalized(got_tally.collect()) == normalized(expected_tally.collect()), phase
-    assert sum(r.records for r in read_latest_version(
-        spark, f"{out}/errors", tallies.error_counts_tally(records).schema).collect()) == records.count()
 
 
 def test_clean_store_has_one_row_per_event(spark, landing, scratch):
@@ -120,3 +122,32 @@ def test_clean_store_has_one_row_per_event(spark, landing, scratch):
     store = goals.read_clean_store(spark, f"{scratch}/clean")
     assert store.groupBy("event_id").count().filter("count > 1").count() == 0
     assert store.columns == GOAL_COLUMNS
+
+
+def _goal(seq, event_id, time):
+    """A made-up goal record for the test."""
+    payload = json.dumps({"event_id": event_id, "match_id": 7, "timestamp": time})
+    return {"seq": seq, "shard_id": "s", "partition_key": "7", "payload": payload, "arrival_ts": dt.datetime(2026, 1, seq)}
+
+
+def test_goal_that_moves_to_another_month_leaves_no_copy(spark, tmp_path):
+    landing = {"dir": str(tmp_path / "in")}
+    os.mkdir(landing["dir"])
+    for seq, time in [(1, "2025-12-03T10:00:00Z"), (2, "2025-11-30T10:00:00Z")]:
+        _write_chunk([_goal(seq, "moved", time)], f"{landing['dir']}/part-{seq}.parquet")
+        goals.clean_goal_stream(spark, _stream(spark, landing), f"{tmp_path}/clean", f"{tmp_path}/ck").awaitTermination()
+    store = goals.read_clean_store(spark, f"{tmp_path}/clean")
+    assert [(r.event_id, r.event_ts) for r in store.collect()] == [("moved", dt.datetime(2025, 11, 30, 10))]
+    compact(with_goal_month(store), f"{tmp_path}/compacted", goals.MONTH)
+    assert goals.read_clean_store(spark, f"{tmp_path}/compacted").collect() == store.collect()
+
+
+def test_stores_without_good_records_are_empty(spark, data_root, tmp_path):
+    landing = {"dir": str(tmp_path / "in")}
+    os.mkdir(landing["dir"])
+    _write_chunk([_goal(1, "x", "2025-12-03T10:00:00Z") | {"payload": "not JSON"}], f"{landing['dir']}/part-1.parquet")
+    matches = match_results(spark, f"{data_root}/odd")
+    goals.clean_goal_stream(spark, _stream(spark, landing), f"{tmp_path}/clean", f"{tmp_path}/ck",
+                            matches=matches, enriched_path=f"{tmp_path}/enriched").awaitTermination()
+    assert goals.read_clean_store(spark, f"{tmp_path}/clean").isEmpty()
+    assert goals.read_enriched_store(spark, f"{tmp_path}/enriched", matches).isEmpty()
