@@ -21,6 +21,14 @@ def _stars(edges: DataFrame, large: bool) -> DataFrame:
     return moved.where("a != b").distinct()
 
 
+def _is_flat(edges: DataFrame) -> bool:
+    """Whether every node points at one other node that points nowhere."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(edges.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.agg(F.count_if(F.expr("up > 1 or up > 0 and down > 0"))).first()[0] == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Node and smallest node reachable from it, for every node of `links` (a, b: long)
     that is not the smallest of its component.
@@ -30,10 +38,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     is no hot spot.
     """
     edges = materialize(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or state[0] == 0:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state
+    while not _is_flat(edges):
         edges = materialize(_stars(_stars(edges, large=True), large=False), "links")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -11,6 +11,9 @@ Two documents are linked when their sets of word shingles overlap by at least
 * Classes in one bucket are compared with one of them, then, while the bucket still holds
   different components, with the next 16, 256, ... members, those of small components first.
   That finds every link between components without listing all pairs of a group of copies.
+* A bitmap of each set holds the parity of its shingles in `PARITY_BITS` cells. Two sets differ
+  in at least as many shingles as their bitmaps differ in bits, so pairs whose bitmaps are too
+  far apart are left out before their sets are compared; no link is lost.
 
 Defined cases: texts with fewer words than a shingle have one shingle of all their words;
 texts without words are linked with nothing; a NULL id sorts before all others; rows that share an
@@ -36,6 +39,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 """Percent of the union of two shingle sets that they must share."""
 BANDS, BAND_HASHES = 30, 2
+PARITY_BITS = 512
 
 FACTORS = mix(np.arange(1, BANDS * BAND_HASHES + 1, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
 
@@ -59,6 +63,12 @@ def bands(found: np.ndarray) -> np.ndarray:
     return joined
 
 
+def parity(mixed: np.ndarray) -> np.ndarray:
+    """Whether an odd number of hashes falls into each of `PARITY_BITS` cells, as 64-bit words."""
+    counts = np.bincount((mixed % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _signatures(texts: DataFrame, words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,14 +76,17 @@ def _signatures(texts: DataFrame, words: int) -> DataFrame:
             for text in batch.column("text"):
                 found = shingles(text.as_py(), words)
                 if len(found):
-                    rows.append((len(found), int(found.sum().view(np.int64)), int(mix(found).sum().view(np.int64)), bands(found).view(np.int64)))
+                    mixed = mix(found)
+                    sums = int(found.sum().view(np.int64)), int(mixed.sum().view(np.int64))
+                    rows.append((len(found), *sums, parity(mixed), bands(found).view(np.int64)))
                 else:
-                    rows.append((0, 0, 0, None))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())))]
+                    rows.append((0, 0, 0, None, None))
+            words_of = pa.list_(pa.int64())
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), words_of, words_of))]
             if rows:
-                yield pa.RecordBatch.from_arrays([batch.column("doc"), *columns], names=["doc", "n", "sum1", "sum2", "bands"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc"), *columns], names=["doc", "n", "sum1", "sum2", "parity", "bands"])
 
-    return texts.mapInArrow(run, "doc long, n long, sum1 long, sum2 long, bands array<long>")
+    return texts.mapInArrow(run, "doc long, n long, sum1 long, sum2 long, parity array<long>, bands array<long>")
 
 
 def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
@@ -95,25 +108,30 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     )
 
 
-def _links(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Enough confirmed links to connect all that is linked. `members` holds bucket, doc, n."""
-    links, components, hubs = None, None, 1
+def _linked(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Node and component of all that is linked. `members` holds bucket, doc, n, parity and component."""
+    components, hubs = None, 1
     order = Window.partitionBy("bucket").orderBy("peers", "doc")
     while True:
         peers = members.groupBy("bucket", "component").agg(F.count("*").alias("peers"))
         first = members.join(peers, ["bucket", "component"]).withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= hubs)
-        first = materialize(first.select("bucket", F.col("doc").alias("hub"), F.col("n").alias("n_hub"), F.col("component").alias("of_hub")), "near-hubs")
-        near = (100 * F.least("n", "n_hub") >= similarity * F.greatest("n", "n_hub")) & (F.col("component") != F.col("of_hub"))
+        first = materialize(first.select("bucket", F.col("doc").alias("hub"), F.col("n").alias("n_hub"), F.col("parity").alias("parity_hub"), F.col("component").alias("of_hub")), "near-hubs")
+        apart = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("parity_hub")[k])) for k in range(PARITY_BITS // 64))
+        near = (
+            (F.col("component") != F.col("of_hub"))
+            & (100 * F.least("n", "n_hub") >= similarity * F.greatest("n", "n_hub"))
+            & ((100 + similarity) * apart <= (100 - similarity) * (F.col("n") + F.col("n_hub")))
+        )
         pairs = members.join(first, "bucket").where(near).select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct()
         found = materialize(_confirmed(pairs, sets, similarity), "near-links")
         if components is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            components = connected_components(links)
+            known = found if components is None else found.union(components.select("node", "component"))
+            components = connected_components(known)
         rest = (
             members.drop("component")
             .join(first.select("bucket", F.col("hub").alias("doc")), ["bucket", "doc"], "left_anti")
             .join(components.withColumnRenamed("node", "doc"), "doc", "left")
-            .select("bucket", "doc", "n", F.coalesce("component", "doc").alias("component"))
+            .select("bucket", "doc", "n", "parity", F.coalesce("component", "doc").alias("component"))
         )
         open_ = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         members = materialize(rest.join(open_, "bucket", "left_semi"), "near-members")
@@ -128,12 +146,12 @@ def group_near_duplicates(
     """Per input row: id, `n_shingles`, `component_id` (smallest id of its group) and `kept`."""
     texts = documents.select(doc_key(id_col).alias("doc"), text_bytes(text_col).alias("text"))
     signed = materialize(_signatures(texts, words), "signatures")
-    classes = signed.where("n > 0").groupBy("n", "sum1", "sum2").agg(F.min("doc").alias("class"), F.min_by("bands", "doc").alias("bands"))
-    buckets = classes.select(F.col("class").alias("doc"), "n", F.explode("bands").alias("bucket"))
+    classes = signed.where("n > 0").groupBy("n", "sum1", "sum2").agg(F.min("doc").alias("class"), F.min_by("parity", "doc").alias("parity"), F.min_by("bands", "doc").alias("bands"))
+    buckets = classes.select(F.col("class").alias("doc"), "n", "parity", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("docs")).where("docs > 1")
-    members = materialize(buckets.join(shared, "bucket", "left_semi").select("bucket", "doc", "n", F.col("doc").alias("component")), "near-members")
+    members = materialize(buckets.join(shared, "bucket", "left_semi").select("bucket", "doc", "n", "parity", F.col("doc").alias("component")), "near-members")
     sets = materialize(_shingle_sets(texts.join(members.select("doc").distinct(), "doc", "left_semi"), words), "shingles")
-    components = _links(members, sets, similarity)
+    components = _linked(members, sets, similarity)
     groups = (
         signed.where("n > 0")
         .join(classes.select("n", "sum1", "sum2", "class"), ["n", "sum1", "sum2"])
