@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # A decimal or exponent number, optionally signed, after trimming spaces.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_DIGITS_PATTERN = r"^[0-9]{1,18}\z"
 _PLAIN_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
@@ -24,7 +25,8 @@ def parse_integer(text: Column, kind: str = "int") -> Column:
     sign = F.regexp_extract(t, r"^([+-]?)", 1)
     plain = F.concat(sign, F.when(int_part == "", F.lit("0")).otherwise(int_part))
     value = (
-        F.when(t.rlike(_PLAIN_PATTERN), plain.try_cast("decimal(38,0)"))
+        F.when(t.rlike(_DIGITS_PATTERN), t.try_cast("decimal(38,0)"))
+        .when(t.rlike(_PLAIN_PATTERN), plain.try_cast("decimal(38,0)"))
         .when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,18)"))
     )
     return value.try_cast(kind)

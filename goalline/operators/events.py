@@ -65,15 +65,13 @@ def encode_events(goals: DataFrame, published_at: Column | None = None) -> DataF
     )
 
 
-def publish_order(events: DataFrame) -> DataFrame:
-    """Order events by match key, side and goal number over range partitions,
-    so a match's events are contiguous and in goal order across the output's
-    consecutive parts. A per-row tie-breaker lets a heavily repeated match
-    span several tasks instead of one."""
-    order = [F.col("key"), F.col("is_home").desc(), F.col("goal_number"), F.col("_tie")]
-    return (
-        events.withColumn("_tie", F.monotonically_increasing_id())
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .drop("_tie")
-    )
+def publish_order(m: DataFrame, published_at: Column | None = None) -> DataFrame:
+    """Goal events of every match row, by match id, side and goal number over
+    consecutive parts.
+
+    Match rows are placed before they are expanded, so all events of a row lie in one
+    part; only the repeated rows of a match can spread over several tasks.
+    """
+    placed = m.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange("match_id", "_row")
+    events = encode_events(expand_goals(placed), published_at)
+    return events.sortWithinPartitions("match_id", F.col("is_home").desc(), "goal_number")

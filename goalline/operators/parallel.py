@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 
 
 def spread_rows(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the default parallelism when a batch input
-    arrives in fewer partitions (for example one large unsplittable file), so
-    per-row parsing uses every core. Inputs already split at least that finely
-    and streaming inputs pass through without a shuffle."""
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    """Deal the rows of a batch input out anew, so per-row parsing uses every core
+    also when the input is one large unsplittable file. Spark picks the number of
+    partitions from the size of the data. Streams pass through."""
+    return df if df.isStreaming else df.hint("rebalance")
 
 
 def fence_column() -> Column:

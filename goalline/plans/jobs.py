@@ -117,9 +117,8 @@ def publish_goal_events(m: DataFrame, target: str, format: str = "parquet") -> d
     """Expand scores into goal events and append them, keyed by match id, to
     the stream target; a match's events stay together and in goal order.
     Returns the number of events sent."""
-    encoded = events.encode_events(events.expand_goals(m))
     sent = Observation("publish_goal_events")
-    ordered = events.publish_order(encoded).observe(sent, F.count(F.lit(1)).alias("events_sent"))
+    ordered = events.publish_order(m).observe(sent, F.count(F.lit(1)).alias("events_sent"))
     ordered.write.mode("append").format(format).save(target)
     result = {"target": target, **sent.get}
     log.info("publish_goal_events: %(events_sent)s events sent to %(target)s", result)

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+
 
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV file or folder with a header; column types inferred from the data.
@@ -12,26 +17,34 @@ def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     Inference costs an extra pass over the files; prefer scan_csv_text plus the
     strict casts of the cleaning operators for production loads.
     """
-    return spark.read.csv(path, header=True, inferSchema=True, escape='"', multiLine=False)
+    return spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """File names grouped by the text of their first line."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"),
+        F.col("_metadata.file_block_start").alias("start"),
+    )
+    headers = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [[unquote(f) for f in row.files] for row in groups.orderBy("header").collect()]
 
 
 def scan_csv_text(spark: SparkSession, path: str, with_file_name: bool = True) -> DataFrame:
     """CSV file or folder read by header name, every value a string.
 
-    Files of different layouts may sit in one folder; `recursiveFileLookup`
-    is left off so dated sub-folders can be partitions. The source file of each
-    row is kept in `src_file` when asked, for quarantine reports.
+    Files of different column orders may sit in one folder: files with the same
+    header are read together, and columns that some lack are NULL there. Quoted
+    values may hold line breaks. Finding the headers costs a pass over the text. The
+    source file of each row is kept in `src_file` when asked, for quarantine reports.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    parts = [spark.read.options(**CSV_OPTIONS).csv(files) for files in _files_by_header(spark, path)]
     if with_file_name:
-        df = df.withColumn("src_file", F.col("_metadata.file_path"))
-    return df
+        parts = [part.withColumn("src_file", F.col("_metadata.file_path")) for part in parts]
+    if not parts:
+        return spark.createDataFrame([], "src_file string")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def write_partitioned(df: DataFrame, path: str, by: str | list[str] = "season") -> None:

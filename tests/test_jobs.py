@@ -172,6 +172,15 @@ def test_scan_csv_inferred_types(spark, scratch):
     assert sorted(r.name for r in df.collect()) == ["A, B", 'C "D"']
 
 
+def test_scan_csv_text_goes_by_header_name(spark, tmp_path):
+    # Made-up rows for the test.
+    (tmp_path / "first file.csv").write_text('match_id,home_team\n1,"A\nB"\n2,C\n')
+    (tmp_path / "second.csv").write_text("home_team,stadium,match_id\nD,S,3\n")
+    (tmp_path / "empty.csv").write_text("")
+    rows = files.scan_csv_text(spark, str(tmp_path)).select("match_id", "home_team", "stadium").collect()
+    assert sorted(map(tuple, rows)) == [("1", "A\nB", None), ("2", "C", None), ("3", "D", "S")]
+
+
 def test_buffered_delivery_archives_everything(spark, data_root, scratch):
     import shutil
 

@@ -34,10 +34,12 @@ def _matches(spark, hot_copies=3000, others=1000):
 
 def test_published_hot_match_spans_tasks(spark, no_coalescing):
     m = _matches(spark)
-    ordered = events.publish_order(events.encode_events(events.expand_goals(m), F.lit("t")))
+    ordered = events.publish_order(m, F.lit("t"))
     tagged = ordered.withColumn("task", F.spark_partition_id())
     hot_tasks = tagged.filter(F.col("key") == "1").select("task").distinct().count()
     assert hot_tasks > 1
+    parts = tagged.filter(F.col("key") != "1").groupBy("key").agg(F.countDistinct("task").alias("parts"))
+    assert parts.filter("parts > 1").isEmpty()
     assert ordered.count() == 3 * m.count()
 
 
