@@ -2,13 +2,13 @@
 
 1. The word n-grams of all items fill a small bit sketch. One pass over the documents cuts out
    the passages around n-grams that may belong to an item; everything else stays where it is.
-2. Items and passages meet on rare n-grams: those no more frequent in the corpus than a few times
-   the item's median n-gram. An item that was copied everywhere keeps its seeds, because
-   rarity is judged within the item.
+2. An item and a passage meet if they share any n-gram, however frequent it is: in a large group
+   of edited copies, the n-grams that the edits left are the frequent ones.
 3. Each meeting is scored by Smith-Waterman alignment over words, so replaced, dropped or
    added words only lower the score.
 
-Defined cases: letters A-Z compare in lower case; items shorter than an n-gram match nothing; a
+Defined cases: letters A-Z compare in lower case; a match shares at least one n-gram with its item, so
+items shorter than an n-gram match nothing; a
 NULL text is empty; documents without an id are searched and reported with a NULL id; repeated rows give
 their match once.
 """
@@ -28,8 +28,6 @@ from goalline.llm.tables import doc_key, read, text_bytes, total_bytes
 from goalline.storage import materialize
 
 SEED_WORDS = 3
-COMMON = 4
-"""An n-gram this many times more frequent than the item's median one is no seed."""
 LEAST_SCORE = 0.5
 MATCH, MISMATCH, GAP = 1.0, 0.5, 0.5
 
@@ -92,10 +90,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_score: float =
     texts = documents.select(doc_key().alias("doc"), text_bytes().alias("text"))
     passages = materialize(texts.mapInArrow(cut, "doc long, first long, words array<long>, grams array<long>"), "passages")
     met = passages.select("doc", "first", F.explode("grams").alias("gram"))
-    seeds = items.select("item", F.explode("grams").alias("gram")).join(met.groupBy("gram").agg(F.count("*").alias("n")), "gram")
-    usual = seeds.groupBy("item").agg(F.median("n").alias("usual"))
-    seeds = seeds.join(usual, "item").where(F.col("n") <= COMMON * F.col("usual")).select("item", "gram")
-    pairs = met.join(seeds, "gram").select("doc", "first", "item").distinct()
+    pairs = met.join(items.select("item", F.explode("grams").alias("gram")), "gram").select("doc", "first", "item").distinct()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

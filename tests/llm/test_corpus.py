@@ -147,6 +147,15 @@ def test_leaks_with_edits_are_found(spark):
     assert set(found) == {(0, 7), (1, 7)} and found[0, 7] == 1.0 > found[1, 7]
 
 
+def test_leaks_in_a_large_group_of_edited_copies_are_found(spark):
+    item = prose(20, 5)
+    edited = " ".join("new" if k % 5 == 4 else w for k, w in enumerate(item.split()))
+    texts = [item, *(f"{prose(30, 10 + i)} {edited} {prose(30, 50 + i)}" for i in range(12))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.find_leaks(docs, items).collect()} == set(range(13))
+
+
 def test_surrogates(spark):
     # Made-up personal data and secrets.
     texts = [
