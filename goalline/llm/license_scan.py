@@ -1,6 +1,7 @@
 """Find license notices in documents, on Spark's built-in functions alone.
 
-Texts and notices are cut into shingles of `SHINGLE_WORDS` words. A text is read in windows that
+Texts and notices are cut into shingles of `SHINGLE_WORDS` words; a shorter notice is one shingle of
+all its words, and texts are also cut into shingles of that width. A text is read in windows that
 overlap by half and are long enough to hold any notice whole. MinHash bands retrieve the
 notices a window may hold, and the exact share of a notice's shingles in the window decides.
 
@@ -8,12 +9,15 @@ Only shingles that occur in some notice enter a window's set, so the set of a wi
 is that notice and little else. Already at a similarity of 0.5 a pair shares one of the 16
 one-row bands with probability 0.99998.
 
-Defined cases: words are runs of letters and digits in lower case; a NULL or shorter text holds
+Defined cases: words are runs of letters and digits in lower case; a NULL or empty text holds
 nothing; a NULL id is reported as NULL; repeated rows give their notices once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,19 +46,32 @@ NOTICES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
+    "All-Rights-Reserved": ["All rights reserved."],
 }
 """Standard wordings by license."""
 
 
-def with_shingles(df: DataFrame, text_col: str, out: str) -> DataFrame:
-    """`df` with the hashes of all runs of SHINGLE_WORDS words, in order of the text."""
-    following = lambda word, i: F.xxhash64(word, *[F.get("_words", i + k) for k in range(1, SHINGLE_WORDS)])
-    whole = F.greatest(F.size("_words") - SHINGLE_WORDS + 1, F.lit(0))
-    return (
-        df.withColumn("_words", F.regexp_extract_all(F.lower(text_col), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
-        .withColumn(out, F.slice(F.transform("_words", following), F.lit(1), whole))
-        .drop("_words")
-    )
+def with_shingles(df: DataFrame, text_col: str, out: str, widths: Iterable[int]) -> DataFrame:
+    """`df` with, for every word of the text, a struct of the hashes of the runs of words that start
+    there: field `w3` for a width of 3, NULL where the text ends before."""
+
+    def runs(word: Column, i: Column) -> Column:
+        following = [word, *[F.get("_words", i + k) for k in range(1, max(widths))]]
+        return F.struct(*[F.when(following[w - 1].isNotNull(), F.xxhash64(*following[:w])).alias(f"w{w}") for w in widths])
+
+    words = F.regexp_extract_all(F.lower(text_col), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    return df.withColumn("_words", words).withColumn(out, F.transform("_words", runs)).drop("_words")
+
+
+def notice_table(spark: SparkSession, notices: dict[str, list[str]]) -> list[tuple[str, int, list[int]]]:
+    """License, shingle width and shingles of every notice that has words."""
+    rows = [(license_id, text) for license_id, texts in notices.items() for text in texts]
+    table = []
+    for row in with_shingles(spark.createDataFrame(rows, "license_id string, text string"), "text", "runs", range(1, SHINGLE_WORDS + 1)).collect():
+        width = min(len(row["runs"]), SHINGLE_WORDS)
+        if width:
+            table.append((row["license_id"], width, list(dict.fromkeys(run[f"w{width}"] for run in row["runs"][: len(row["runs"]) - width + 1]))))
+    return table
 
 
 def band_keys(shingles: Column) -> Column:
@@ -69,22 +86,26 @@ def find_notices(
     """Per document and license found: `containment` of the best notice and `first_word`, the
     place of the notice in the text."""
     spark = documents.sparkSession
-    rows = [(license_id, n, text) for license_id, texts in notices.items() for n, text in enumerate(texts)]
-    known = with_shingles(spark.createDataFrame(rows, "license_id string, notice int, text string"), "text", "notice_shingles")
-    known = known.select("license_id", F.array_distinct("notice_shingles").alias("notice_shingles"))
-    sets = [r["notice_shingles"] for r in known.collect()]
-    vocabulary, step = sorted(set().union(*sets)), max(map(len, sets))
+    table = notice_table(spark, notices)
+    known = spark.createDataFrame([(license_id, shingles) for license_id, _, shingles in table], "license_id string, notice_shingles array<long>")
+    widths = sorted({width for _, width, _ in table})
+    vocabulary = {w: sorted({s for _, width, shingles in table if width == w for s in shingles}) for w in widths}
+    kinds = [(w, max(len(shingles) for _, width, shingles in table if width == w)) for w in widths]
 
     # An outer explode: for the inner one Spark adds a filter that would work out every shingle again.
     hits = (
-        with_shingles(documents.select(id_col, text_col), text_col, "_shingles")
-        .select(id_col, F.xxhash64(text_col).alias("version"), F.posexplode_outer("_shingles").alias("place", "shingle"))
-        .where(F.col("shingle").isin(vocabulary))
+        with_shingles(documents.select(id_col, text_col), text_col, "_runs", widths)
+        .select(id_col, F.xxhash64(text_col).alias("version"), F.posexplode_outer("_runs").alias("place", "run"))
+        .where(reduce(Column.__or__, [F.col(f"run.w{w}").isin(vocabulary[w]) for w in widths]))
+    )
+    window = lambda w, step, back: F.when(
+        F.col(f"run.w{w}").isin(vocabulary[w]),
+        F.struct(F.lit(w).alias("width"), F.lit(step).alias("step"), (F.floor(F.col("place") / step) - back).alias("number"), F.col(f"run.w{w}").alias("shingle")),
     )
     windows = (
-        hits.withColumn("window", F.explode(F.array(F.floor(F.col("place") / step), F.floor(F.col("place") / step) - 1)))
-        .groupBy(id_col, "version", "window")
-        .agg(F.collect_set(F.struct("place", "shingle")).alias("hits"))
+        hits.withColumn("window", F.explode(F.array_compact(F.array(*[window(*kind, back) for kind in kinds for back in (0, 1)]))))
+        .groupBy(id_col, "version", "window.width", "window.step", "window.number")
+        .agg(F.collect_set(F.struct("place", "window.shingle")).alias("hits"))
         .withColumn("shingles", F.array_distinct("hits.shingle"))
         .withColumn("band", F.explode(band_keys(F.col("shingles"))))
     )

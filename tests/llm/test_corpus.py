@@ -185,6 +185,14 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license_id) for r in license_scan.find_notices(docs).collect()} == {(0, "MIT"), (1, "CC-BY-NC-4.0")}
 
 
+def test_notices_of_a_few_words(spark):
+    texts = [f"{prose(50, 1)}\nAll rights reserved.\n{prose(9, 2)}", "ALL RIGHTS RESERVED", "all rights", "all of the rights reserved"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.license_id, r.first_word) for r in license_scan.find_notices(docs).collect()} == {
+        (0, "All-Rights-Reserved", len(re.findall(r"[^\W_]+", prose(50, 1)))), (1, "All-Rights-Reserved", 0)
+    }
+
+
 def test_empty_tables(empty):
     assert suffix_dedup.remove_repeated_bytes(empty).count() == 0
     assert passage_dedup.remove_repeated_passages(empty).count() == 0
