@@ -1,13 +1,13 @@
 """Find license notices in documents, on Spark's built-in functions alone.
 
 Texts and notices are cut into shingles of `SHINGLE_WORDS` words; a shorter notice is one shingle of
-all its words, and texts are also cut into shingles of that width. A text is read in windows that
-overlap by half and are long enough to hold any notice whole. MinHash bands retrieve the
-notices a window may hold, and the exact share of a notice's shingles in the window decides.
+all its words, and texts are also cut into shingles of that width. A text
+is read in windows that overlap by half, in one size for each length of a notice. MinHash bands
+retrieve the notices a window may hold, and the exact share of a notice's shingles in the
+window decides.
 
-Only shingles that occur in some notice enter a window's set, so the set of a window with a notice
-is that notice and little else. Already at a similarity of 0.5 a pair shares one of the 16
-one-row bands with probability 0.99998.
+Only shingles that occur in some notice enter a window's set. Where notices stand close together, the
+window of a notice's own length still holds little else, so a short one is found beside long ones.
 
 Defined cases: words are runs of letters and digits in lower case; a NULL or empty text holds
 nothing; a NULL id is reported as NULL; repeated rows give their notices once.
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from goalline.llm.tables import read
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-BANDS = 16
+MISSED = 1e-6
 
 NOTICES = {
     "Apache-2.0": [
@@ -74,10 +75,16 @@ def notice_table(spark: SparkSession, notices: dict[str, list[str]]) -> list[tup
     return table
 
 
-def band_keys(shingles: Column) -> Column:
+def bands_for(containment: float) -> int:
+    """Bands that leave a chance of at most MISSED to overlook a notice. A window holds twice as many
+    shingles as the notice at most, so their similarity is at least containment / (3 - containment)."""
+    return ceil(log(MISSED) / log(1 - containment / (3 - containment)))
+
+
+def band_keys(shingles: Column, n_bands: int) -> Column:
     """Distinct keys of the bands: the smallest shingle hash under each permutation."""
     least = lambda band: F.array_min(F.transform(shingles, lambda s: F.xxhash64(F.lit(band), s)))
-    return F.array_distinct(F.array(*[F.xxhash64(F.lit(band), least(band)) for band in range(BANDS)]))
+    return F.array_distinct(F.array(*[F.xxhash64(F.lit(band), least(band)) for band in range(n_bands)]))
 
 
 def find_notices(
@@ -90,7 +97,8 @@ def find_notices(
     known = spark.createDataFrame([(license_id, shingles) for license_id, _, shingles in table], "license_id string, notice_shingles array<long>")
     widths = sorted({width for _, width, _ in table})
     vocabulary = {w: sorted({s for _, width, shingles in table if width == w for s in shingles}) for w in widths}
-    kinds = [(w, max(len(shingles) for _, width, shingles in table if width == w)) for w in widths]
+    kinds = sorted({(width, len(shingles)) for _, width, shingles in table})
+    n_bands = bands_for(containment)
 
     # An outer explode: for the inner one Spark adds a filter that would work out every shingle again.
     hits = (
@@ -107,9 +115,9 @@ def find_notices(
         .groupBy(id_col, "version", "window.width", "window.step", "window.number")
         .agg(F.collect_set(F.struct("place", "window.shingle")).alias("hits"))
         .withColumn("shingles", F.array_distinct("hits.shingle"))
-        .withColumn("band", F.explode(band_keys(F.col("shingles"))))
+        .withColumn("band", F.explode(band_keys(F.col("shingles"), n_bands)))
     )
-    bands = known.withColumn("band", F.explode(band_keys(F.col("notice_shingles"))))
+    bands = known.withColumn("band", F.explode(band_keys(F.col("notice_shingles"), n_bands)))
     share = F.size(F.array_intersect("notice_shingles", "shingles")) / F.size("notice_shingles")
     places = F.filter("hits", lambda h: F.array_contains("notice_shingles", h["shingle"]))
     return (

@@ -193,6 +193,15 @@ def test_notices_of_a_few_words(spark):
     }
 
 
+def test_short_notices_between_long_ones(spark):
+    known = license_scan.NOTICES
+    long, other = known["Apache-2.0"][1], known["BSD"][0]
+    shorts = {f"short-{i}": [f"Released under the {word} License."] for i, word in enumerate(sorted({w.split()[0] for w in prose(200, 4).split()}))}
+    docs = spark.createDataFrame([(i, f"{long} {text} {other}") for i, (text,) in enumerate(shorts.values())], "doc_id long, text string")
+    found = {(r.doc_id, r.license_id) for r in license_scan.find_notices(docs, known | shorts).collect()}
+    assert found == {(i, name) for i, short in enumerate(shorts) for name in (short, "Apache-2.0", "BSD")}
+
+
 def test_empty_tables(empty):
     assert suffix_dedup.remove_repeated_bytes(empty).count() == 0
     assert passage_dedup.remove_repeated_passages(empty).count() == 0
