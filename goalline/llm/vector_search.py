@@ -93,8 +93,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "ve
         held, terms = None, []
         for batch in batches:
             for row_ids, row_matrix, ids, matrix in zip(*(c.to_pylist() for c in batch.columns)):
-                if row_matrix != held:
-                    held = row_matrix
+                if (row_ids, row_matrix) != held:
+                    held = row_ids, row_matrix
                     keys = np.frombuffer(row_ids, np.int64)
                     terms = postings(np.frombuffer(row_matrix, np.int64).reshape(len(keys), -1))
                 asked_ids = np.frombuffer(ids, np.int64)

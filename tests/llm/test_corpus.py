@@ -137,6 +137,13 @@ def test_top_k_against_all_products(spark):
         assert found[query] == [(i, -s) for s, i in scores]
 
 
+def test_top_k_of_equal_vectors_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 4)
+    table = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(40)], "vec_id long, embedding array<float>").coalesce(1)
+    found = vector_search.top_k(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(1, 11))
+
+
 def test_leaks_with_edits_are_found(spark):
     item = prose(40, 5)
     edited = " ".join("new" if k % 7 == 3 else w for k, w in enumerate(item.split()))
