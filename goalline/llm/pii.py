@@ -11,7 +11,8 @@ the check digit is right; e-mail addresses the top-level domain, and domains res
 examples; names their title and the ending that carries gender, with vowels and consonants
 in place. A name found with its title is also replaced where the document repeats it without.
 
-Defined cases: a NULL text stays NULL, an empty one empty; text outside entities is never changed;
+Defined cases: a secret is a value of at least 6 characters after its label, and keeps its
+punctuation; a NULL text stays NULL, an empty one empty; text outside entities is never changed;
 extra columns pass through.
 """
 
@@ -37,7 +38,14 @@ NUMBERS = re.compile(
     r"|(?P<card>(?<![\w.-])\d{4}(?:[ -]?\d{4}){3}(?!\w)|(?<![\w.-])3\d{3}[ -]?\d{6}[ -]?\d{5}(?!\w))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
 )
-SECRET = re.compile(r"""\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b["']?\s*[:=]\s*["']?(?P<secret>[A-Za-z0-9+/_-]{16,})""", re.I)
+SECRET = re.compile(
+    r"""(?:(?<![^\W_])|(?-i:(?<=[a-z])(?=[A-Z])))(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)(?:[_-][a-z0-9]+){0,4}+"""
+    r"""\\?["']?\s*(?::=|=>|={1,3}|:(?!:))(?:[ \t]*(?:"(?P<double>(?:[^"\\\n]|\\.){6,}+)"|'(?P<single>(?:[^'\\\n]|\\.){6,}+)'"""
+    r"""|["']?(?!["'])(?P<plain>(?:(?![&,;][\w-]+=|["'`](?:[\s,;:)\]}>]|$)|</)\S){6,}(?<![.,;:!?)\]}>"'`])))"""
+    r"""|\s*["']?(?P<below>[a-z0-9+/_-]{16,}))""",
+    re.I,
+)
+"""A label, alone or as part of a longer name, and its value: all between quotes, or up to a space."""
 NAME = re.compile(
     r"\b(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Господин|Госпожа)\b\.? "
     r"(?P<name>[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+(?:[ -][^\W\d_a-zß-öø-ÿа-я][^\W\d_]+){0,2})"
@@ -135,11 +143,11 @@ class Surrogates:
         return self.digits(text, "ssn")
 
     def secret(self, text: str) -> str:
-        if all(c in HEX for c in text.lower()):
+        if len(text) >= 16 and all(c in HEX for c in text.lower()):
             shape = text.upper() if text != text.lower() else None
             new = self.string(text.lower(), "hex", lambda c: HEX)
             return new.upper() if shape else new
-        return self.string(text, "secret", lambda c: DIGITS if c in DIGITS else "abcdefghijklmnopqrstuvwxyz" if "a" <= c <= "z" else None)
+        return self.string(text, "secret", lambda c: DIGITS if c in DIGITS else "abcdefghijklmnopqrstuvwxyz" if "a" <= c <= "z" else LETTERS.get(c))
 
     def email(self, text: str) -> str:
         kinds = lambda c: DIGITS if c in DIGITS else LETTERS.get(c)
@@ -167,10 +175,10 @@ def check_digit(digits: list[int]) -> int:
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and type of every entity, in order and without overlaps."""
     found = []
+    if "=" in text or ":" in text:
+        found += [(*m.span(m.lastgroup), "secret") for m in SECRET.finditer(text)]
     if "@" in text:
         found += [(*m.span(), "email") for m in EMAIL.finditer(text)]
-    if "=" in text or ":" in text:
-        found += [(*m.span("secret"), "secret") for m in SECRET.finditer(text)]
     found += [(*m.span(), m.lastgroup) for m in NUMBERS.finditer(text)]
     if TITLE_HINT.search(text):
         named = {word for m in NAME.finditer(text) for word in re.findall(r"[^\W\d_]+", m["name"])}

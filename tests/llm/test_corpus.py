@@ -186,6 +186,20 @@ def test_surrogates(spark):
     assert all(surrogates.number(i, 500, "n") != i for i in range(500))
 
 
+def test_labelled_secrets():
+    # Made-up secrets.
+    for text, secret in [
+        ("DB_PASSWORD=Tr0ub4dor&3", "Tr0ub4dor&3"), ("GITHUB_TOKEN=gh12345678 next", "gh12345678"), ("the password: hunter2x.", "hunter2x"),
+        ('client_secret: "s p@ce d1!"', "s p@ce d1!"), ("export AWS_SECRET_ACCESS_KEY='Ab/Cd+Ef12'", "Ab/Cd+Ef12"), ('{"dbPassword":"a1b2c3d4","n":1}', "a1b2c3d4"),
+        ("/?token=abc12345&page=next", "abc12345"), ("token:\n0123456789abcdef", "0123456789abcdef"), ("password=p@ss.word1", "p@ss.word1"),
+    ]:
+        assert [(text[a:b], kind) for a, b, kind in pii.find_entities(text)] == [(secret, "secret")]
+        new = pii.Surrogates(b"k").secret(secret)
+        assert new != secret and len(new) == len(secret)
+    for text in ("max_tokens=4096", "token::Kind", "password: ''", "secretary: Wednesday", "a token of thanks"):
+        assert pii.find_entities(text) == []
+
+
 def test_license_notices(spark):
     texts = [f"{prose(50, 1)}\nReleased under the MIT License.\n{prose(9, 2)}", "licensed under cc by-nc 4.0", prose(80, 3), "", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
