@@ -53,6 +53,9 @@ NAME = re.compile(
 TITLE_HINT = re.compile(r"M[rs]|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Sr|Госпо")
 RESERVED = ("example.com", "example.org", "example.net", "example")
 
+TWO_DIGIT_CODES = set("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split())
+"""Calling codes of two digits; 1 and 7 have one, all others three."""
+
 DIGITS = "0123456789"
 ALPHABETS = [
     "bcdfghjklmnpqrstvwxz",
@@ -119,11 +122,10 @@ class Surrogates:
         return "".join(next(new) if c in DIGITS else c for c in text)
 
     def phone(self, text: str) -> str:
-        country = re.match(r"\+(\d{1,3})[ .(-]", text)
         plain = "".join(c for c in text if c in DIGITS)
-        if country is None and len(plain) == 10:
+        if not text.startswith("+") and len(plain) == 10:
             return self.digits("1" + text, "phone", 1)[1:]
-        return self.digits(text, "phone", len(country[1]) if country else 1)
+        return self.digits(text, "phone", country_digits(plain))
 
     def ip(self, text: str) -> str:
         parts = [int(p) for p in text.split(".")]
@@ -166,6 +168,11 @@ class Surrogates:
         return self.string(word[: len(word) - keep], f"name:{word[len(word) - keep:].lower()}", LETTERS.get) + word[len(word) - keep :]
 
 
+def country_digits(number: str) -> int:
+    """Length of the calling code that an international number starts with."""
+    return 1 if number[0] in "17" else 2 if number[:2] in TWO_DIGIT_CODES else 3
+
+
 def check_digit(digits: list[int]) -> int:
     """Luhn check digit of the digits before it."""
     doubled = [d if i % 2 else d * 2 - 9 * (d > 4) for i, d in enumerate(reversed(digits))]

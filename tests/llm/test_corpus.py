@@ -186,6 +186,16 @@ def test_surrogates(spark):
     assert all(surrogates.number(i, 500, "n") != i for i in range(500))
 
 
+def test_phone_numbers_in_every_spelling():
+    # Made-up phone numbers.
+    surrogates = pii.Surrogates(b"k")
+    for code, spellings in {
+        "1": ["+1 555 010 7788", "+15550107788"], "44": ["+44 20 7946 0958", "+442079460958", "+44-20-7946-0958"], "353": ["+353 20 915 6789", "+353209156789"],
+    }.items():
+        found = {re.sub(r"\D", "", surrogates.phone(text)) for text in spellings}
+        assert len(found) == 1 and found.pop().startswith(code)
+
+
 def test_labelled_secrets():
     # Made-up secrets.
     for text, secret in [
