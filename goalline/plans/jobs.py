@@ -63,9 +63,9 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_matches_from_csv(spark: SparkSession, csv_path: str, out_path: str, table: str | None = None,
-                          rejects_path: str | None = None) -> dict:
+                          rejects_path: str | None = None, line_breaks: bool = True) -> dict:
     """load_matches over CSV files read by header name, all values text."""
-    return load_matches(spark, files.scan_csv_text(spark, csv_path), out_path, table, rejects_path)
+    return load_matches(spark, files.scan_csv_text(spark, csv_path, line_breaks=line_breaks), out_path, table, rejects_path)
 
 
 def refresh_snapshot(spark: SparkSession, feed: DataFrame, out_path: str, table: str) -> dict:

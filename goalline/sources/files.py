@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
 
 
-def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv_inferred(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """CSV file or folder with a header; column types inferred from the data.
 
     Inference costs an extra pass over the files; prefer scan_csv_text plus the
-    strict casts of the cleaning operators for production loads.
+    strict casts of the cleaning operators for production loads. `line_breaks` as in scan_csv_text.
     """
-    return spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True)
+    return spark.read.options(**CSV_OPTIONS | {"multiLine": line_breaks}).csv(path, inferSchema=True)
 
 
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
@@ -31,15 +31,16 @@ def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     return [[unquote(f) for f in row.files] for row in groups.orderBy("header").collect()]
 
 
-def scan_csv_text(spark: SparkSession, path: str, with_file_name: bool = True) -> DataFrame:
+def scan_csv_text(spark: SparkSession, path: str, with_file_name: bool = True, line_breaks: bool = True) -> DataFrame:
     """CSV file or folder read by header name, every value a string.
 
     Files of different column orders may sit in one folder: files with the same
     header are read together, and columns that some lack are NULL there. Quoted
-    values may hold line breaks. Finding the headers costs a pass over the text. The
+    values may hold line breaks, so one task reads a whole file; for a feed known to have none,
+    `line_breaks=False` lets many tasks share a large file. Finding the headers costs a pass over the text. The
     source file of each row is kept in `src_file` when asked, for quarantine reports.
     """
-    parts = [spark.read.options(**CSV_OPTIONS).csv(files) for files in _files_by_header(spark, path)]
+    parts = [spark.read.options(**CSV_OPTIONS | {"multiLine": line_breaks}).csv(files) for files in _files_by_header(spark, path)]
     if with_file_name:
         parts = [part.withColumn("src_file", F.col("_metadata.file_path")) for part in parts]
     if not parts:

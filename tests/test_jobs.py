@@ -172,6 +172,20 @@ def test_scan_csv_inferred_types(spark, scratch):
     assert sorted(r.name for r in df.collect()) == ["A, B", 'C "D"']
 
 
+def test_large_csv_file_without_line_breaks_is_shared_by_tasks(spark, tmp_path):
+    # Made-up rows for the test.
+    (tmp_path / "feed.csv").write_text("match_id,home_team\n" + "".join(f'{i},"Team, {i}"\n' for i in range(5000)))
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "16k")
+    try:
+        whole, shared = (files.scan_csv_text(spark, str(tmp_path), False, line_breaks=b) for b in (True, False))
+        assert shared.rdd.getNumPartitions() > 1 == whole.rdd.getNumPartitions()
+        assert sorted(shared.collect()) == sorted(whole.collect()) and shared.count() == 5000
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_scan_csv_text_goes_by_header_name(spark, tmp_path):
     # Made-up rows for the test.
     (tmp_path / "first file.csv").write_text('match_id,home_team\n1,"A\nB"\n2,C\n')
