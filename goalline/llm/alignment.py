@@ -34,6 +34,8 @@ from goalline.llm.tables import read, text_bytes
 from goalline.storage import materialize
 
 PIECES_FILE = "piece_bpe_32k.model"
+BLOCK_BYTES = 3 << 20
+"""Text that a task aligns at once, unless a single text is longer."""
 PIECE_WORK = 1 << 18
 """Token ends that one piece of the merge path covers."""
 FIGURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -140,7 +142,7 @@ def token_groups(
     encoder = _encoder(documents.sparkSession, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text"):
+        for block in text_blocks(batches, "text", BLOCK_BYTES):
             found = Aligned(_bytes(block), encoder(), pieces_path)
             sides = [pa.ListArray.from_arrays(np.append(0, last + 1).astype(np.int32), ids) for last, ids in ((found.last_a, found.a), (found.last_b, found.b))]
             groups = pa.StructArray.from_arrays(sides, names=["a", "b"])
@@ -160,7 +162,7 @@ def _blocks(documents: DataFrame, vocabulary: str, pieces_path: str, id_col: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        for n, block in enumerate(text_blocks(batches, "text")):
+        for n, block in enumerate(text_blocks(batches, "text", BLOCK_BYTES)):
             found = Aligned(_bytes(block), encoder(), pieces_path)
             pairs, place = np.unique(found.a[found.link_a].astype(np.int64) << 32 | found.b[found.link_b], return_inverse=True)
             held, links = np.unique(found.link_doc * len(pairs) + place, return_counts=True)

@@ -20,16 +20,14 @@ import heapq
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
-from functools import cache
+from collections.abc import Callable
+from functools import cache, partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
-from goalline.llm.pieces import distinct, piece_starts, ranges, sections, text_blocks
+from goalline.llm.pieces import encode_texts, ranges, with_columns
 from goalline.llm.tables import read, text_bytes
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -146,38 +144,26 @@ class Encoder:
         self.ends = np.cumsum(self.sizes)
         self.bytes = np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
 
-    def _encode_plain(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        starts, pieces = piece_starts(texts)
-        if not len(starts):
-            return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
-        chosen, place = distinct(data, starts)
-        sizes = np.diff(np.append(starts, len(data)))[chosen]
-        once = self.vocabulary.of_byte[data[ranges(starts[chosen], sizes)]]
+    def _encode_pieces(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         firsts = np.cumsum(sizes) - sizes
-        tokens = PairIndex(self.vocabulary, once, firsts).run()
+        tokens = PairIndex(self.vocabulary, self.vocabulary.of_byte[data], firsts).run()
         stays = tokens >= 0
-        counts = np.add.reduceat(stays, firsts, dtype=np.int64)
-        tokens, at = tokens[stays], np.cumsum(counts) - counts
-        lengths = counts[place]
-        edges = np.append(0, np.cumsum(lengths))[np.append(0, np.cumsum(pieces))]
-        return tokens[ranges(at[place], lengths)], np.diff(edges)
+        return tokens[stays], np.add.reduceat(stays, firsts, dtype=np.int64)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and how many belong to each text."""
+        if not (self.special and self.special.search(b"\n".join(texts))):
+            return encode_texts(texts, self._encode_pieces)
         parts, owner, special = [], [], []
         for i, text in enumerate(texts):
-            for k, part in enumerate(self.special.split(text) if self.special else [text]):
-                for section in [b""] if k % 2 else sections(part):
-                    parts.append(section)
-                    owner.append(i)
-                    special.append(self.vocabulary.specials[part.decode()] if k % 2 else -1)
-        ids, counts = self._encode_plain(parts)
-        special = np.array(special, np.int64)
-        if (special >= 0).any():
-            ids = np.insert(ids, np.cumsum(counts)[special >= 0], special[special >= 0])
-            counts = counts + (special >= 0)
-        return ids, np.bincount(np.array(owner, np.int64), counts, len(texts)).astype(np.int64)
+            for k, part in enumerate(self.special.split(text)):
+                parts.append(b"" if k % 2 else part)
+                owner.append(i)
+                special.append(self.vocabulary.specials[part.decode()] if k % 2 else -1)
+        ids, counts = encode_texts(parts, self._encode_pieces)
+        special = np.array(special)
+        ids = np.insert(ids, np.cumsum(counts)[special >= 0], special[special >= 0])
+        return ids, np.bincount(owner, counts + (special >= 0), len(texts)).astype(np.int64)
 
     def decode(self, ids: np.ndarray) -> str:
         sizes = self.sizes[ids]
@@ -204,52 +190,39 @@ def valid_text(value: bytes | None) -> bytes:
     return (value or b"").decode("utf-8", "replace").encode()
 
 
-def _with_columns(df: DataFrame, source: str, new: dict[str, T.DataType], work: Callable[[list], dict[str, list]]) -> DataFrame:
-    """`df` with the columns `new`, which `work` makes from the values of a block of rows."""
-    kept = [f for f in df.schema.fields if f.name not in new and f.name != "_bytes"]
-    schema = T.StructType(kept + [T.StructField(name, kind) for name, kind in new.items()])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, source):
-            made = work(block.column(source).to_pylist())
-            columns = [pa.array(made[f.name], to_arrow_type(f.dataType)) if f.name in new else block.column(f.name) for f in schema.fields]
-            yield from pa.table(columns, names=schema.names).to_batches()
-
-    return df.mapInArrow(run, schema)
+def _with_columns(
+    df: DataFrame, vocabulary_path: str, source: str, new: dict[str, T.DataType], work: Callable, specials: bool = True
+) -> DataFrame:
+    """`df` with the columns `new`, which `work(encoder, values)` makes."""
+    shared = df.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_path))
+    return with_columns(df, source, new, lambda: partial(work, Encoder(shared.value, specials)))
 
 
 def encode(df: DataFrame, vocabulary_path: str, text_col: str = "text", ids_col: str = "token_ids", specials: bool = True) -> DataFrame:
     """`df` with the token ids of each text."""
-    shared = df.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_path))
 
-    def work(texts: list) -> dict[str, list]:
-        ids, counts = Encoder(shared.value, specials).encode([valid_text(t) for t in texts])
+    def work(encoder: Encoder, texts: list) -> dict[str, list]:
+        ids, counts = encoder.encode([valid_text(t) for t in texts])
         return {ids_col: np.split(ids, np.cumsum(counts)[:-1])}
 
-    return _with_columns(df.withColumn("_bytes", text_bytes(text_col)), "_bytes", {ids_col: T.ArrayType(T.IntegerType())}, work)
+    new = {ids_col: T.ArrayType(T.IntegerType())}
+    return _with_columns(df.withColumn("_bytes", text_bytes(text_col)), vocabulary_path, "_bytes", new, work, specials)
 
 
 def decode(df: DataFrame, vocabulary_path: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
     """`df` with the text that each array of token ids stands for; a NULL array gives an empty text."""
-    shared = df.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_path))
-
-    def work(arrays: list) -> dict[str, list]:
-        encoder = Encoder(shared.value)
-        return {text_col: [encoder.decode(np.array(ids or [], np.int64)) for ids in arrays]}
-
-    return _with_columns(df, ids_col, {text_col: T.StringType()}, work)
+    work = lambda encoder, arrays: {text_col: [encoder.decode(np.array(ids or [], np.int64)) for ids in arrays]}
+    return _with_columns(df, vocabulary_path, ids_col, {text_col: T.StringType()}, work)
 
 
 def digests(df: DataFrame, vocabulary_path: str, text_col: str = "text") -> DataFrame:
     """`df` with `n_tokens`, `ids_sha256` (of the decimal ids joined by commas) and `decoded_sha256`
     of the text that the ids decode to, in one pass that ships no ids."""
-    shared = df.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_path))
+    sha256 = lambda data: hashlib.sha256(data).hexdigest()
 
-    def work(texts: list) -> dict[str, list]:
-        encoder = Encoder(shared.value)
+    def work(encoder: Encoder, texts: list) -> dict[str, list]:
         ids, counts = encoder.encode([valid_text(t) for t in texts])
         rows = np.split(ids, np.cumsum(counts)[:-1])
-        sha256 = lambda data: hashlib.sha256(data).hexdigest()
         return {
             "n_tokens": counts,
             "ids_sha256": [sha256(decimals(row, ord(","))[:-1].tobytes()) for row in rows],
@@ -257,7 +230,7 @@ def digests(df: DataFrame, vocabulary_path: str, text_col: str = "text") -> Data
         }
 
     new = {"n_tokens": T.LongType(), "ids_sha256": T.StringType(), "decoded_sha256": T.StringType()}
-    return _with_columns(df.withColumn("_bytes", text_bytes(text_col)), "_bytes", new, work)
+    return _with_columns(df.withColumn("_bytes", text_bytes(text_col)), vocabulary_path, "_bytes", new, work)
 
 
 def vocabulary_path(tokenizer_dir: str | None = None) -> str:

@@ -9,18 +9,21 @@ pieces repeat many times in a block; `distinct` leaves each one to be encoded on
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from goalline.llm.hashing import BYTE_VALUES, prefix_sums, span_hashes
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 """Text that a task works on at once, unless a single text is longer."""
-SECTION_BYTES = 4 << 20
+SECTION_BYTES = 2 << 20
 OTHER, SPACE, LETTER, NUMBER = range(4)
 SAFE_CUT = re.compile(rb"(?<=[a-z]) (?=[a-z])")
 
@@ -104,14 +107,47 @@ def distinct(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.concatenate((chosen, alone)), place
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
-    """The rows of `batches` in tables of about BLOCK_BYTES of text."""
+def encode_texts(texts: list[bytes], encode: Callable[[np.ndarray, np.ndarray], tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts in a row, and how many belong to each text. `encode` is given every
+    different piece once, as joined bytes and sizes, and returns their joined ids and counts."""
+    cut = [list(sections(text)) for text in texts]
+    parts = [part for text in cut for part in text]
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    if not len(data):
+        return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
+    starts, pieces = piece_starts(parts)
+    chosen, place = distinct(data, starts)
+    sizes = np.diff(np.append(starts, len(data)))[chosen]
+    tokens, counts = encode(data[ranges(starts[chosen], sizes)], sizes)
+    firsts, lengths = np.cumsum(counts) - counts, counts[place]
+    last = np.cumsum(pieces)[np.cumsum([len(text) for text in cut]) - 1]
+    return tokens[ranges(firsts[place], lengths)], np.diff(np.append(0, np.cumsum(lengths))[np.append(0, last)])
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch], column: str, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Table]:
+    """The rows of `batches` in tables of about `block_bytes` of text."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += batch.column(column).nbytes
-        if size >= BLOCK_BYTES:
+        if size >= block_bytes:
             yield pa.Table.from_batches(held)
             held, size = [], 0
     if held:
         yield pa.Table.from_batches(held)
+
+
+def with_columns(df: DataFrame, source: str, new: dict[str, T.DataType], start: Callable[[], Callable]) -> DataFrame:
+    """`df` with the columns `new`. Every task calls `start` once for the function that makes them from
+    the values of `source` in a block of rows."""
+    kept = [f for f in df.schema.fields if f.name not in new and f.name != "_bytes"]
+    schema = T.StructType(kept + [T.StructField(name, kind) for name, kind in new.items()])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = start()
+        for block in text_blocks(batches, source):
+            made = work(block.column(source).to_pylist())
+            columns = [pa.array(made[f.name], to_arrow_type(f.dataType)) if f.name in new else block.column(f.name) for f in schema.fields]
+            yield from pa.table(columns, names=schema.names).to_batches()
+
+    return df.mapInArrow(run, schema)
