@@ -20,15 +20,14 @@ import codecs
 import hashlib
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
-import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
+from goalline.llm.pieces import encode_texts, with_columns
 from goalline.llm.tables import read, text_bytes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,7 +37,6 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 MAX_ARCS = 250_000
 MAX_PIECES = 150_000
 """Arcs and encoded pieces that a task keeps."""
-BATCH_ROWS = 256
 DECODE_IDS = 4096
 NEVER = 1 << 40
 
@@ -133,10 +131,10 @@ class Pieces(dict):
     def __init__(self, transducer: Transducer):
         self.transducer = transducer
 
-    def __missing__(self, piece: str) -> list[int]:
+    def __missing__(self, piece: bytes) -> list[int]:
         if len(self) >= MAX_PIECES:
             self.clear()
-        ids = self[piece] = self.transducer.encode(piece.encode("utf-8", "surrogateescape"))
+        ids = self[piece] = self.transducer.encode(piece)
         return ids
 
 
@@ -148,64 +146,57 @@ def decode_stream(blocks: Iterator[bytes]) -> Iterator[str]:
     yield decoder.decode(b"", final=True)
 
 
-def _with_column(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
-    return T.StructType([f for f in df.schema.fields if f.name != name] + [T.StructField(name, kind)])
-
-
 class Tokenizer:
-    """Encodes and decodes single texts; one serves a whole task."""
+    """Encodes and decodes blocks of texts; one serves a whole task."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.pieces = Pieces(Transducer(ranks))
         self.tokens = self.pieces.transducer.tokens
-        self.split = regex.compile(PATTERN).findall
 
-    def encode(self, text: bytes) -> np.ndarray:
-        pieces = self.split(text.decode("utf-8", "surrogateescape"))
-        return np.fromiter(chain.from_iterable(map(self.pieces.__getitem__, pieces)), np.int32)
+    def _encode_pieces(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        text, ends = data.tobytes(), np.cumsum(sizes)
+        found = [self.pieces[text[a:b]] for a, b in zip((ends - sizes).tolist(), ends.tolist())]
+        return np.fromiter(chain.from_iterable(found), np.int32), np.array([len(ids) for ids in found])
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        ids, counts = encode_texts(texts, self._encode_pieces)
+        return np.split(ids, np.cumsum(counts)[:-1])
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        blocks = (b"".join(map(self.tokens.__getitem__, ids[i : i + DECODE_IDS].tolist())) for i in range(0, len(ids), DECODE_IDS))
+    def decode(self, ids: list[int]) -> bytes:
+        blocks = (b"".join(map(self.tokens.__getitem__, ids[i : i + DECODE_IDS])) for i in range(0, len(ids), DECODE_IDS))
         return "".join(decode_stream(blocks)).encode("utf-8", "surrogateescape")
 
 
 def _with_columns(df: DataFrame, ranks_path: str, source: str, new: dict[str, T.DataType], work: Callable) -> DataFrame:
-    """`df` with the columns `new`, which `work(tokenizer, values of source)` returns. The rank file
-    is read once, here; results leave in small batches."""
+    """`df` with the columns `new`, which `work(tokenizer, values)` makes. The rank file is read once, here."""
     ranks = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    schema = T.StructType([f for f in df.schema.fields if f.name not in new and f.name != "_bytes"] + [T.StructField(n, t) for n, t in new.items()])
-    kinds = {f.name: to_arrow_type(f.dataType) for f in schema.fields if f.name in new}
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer(ranks.value)
-        for whole in batches:
-            for start in range(0, whole.num_rows, BATCH_ROWS):
-                batch = whole.slice(start, BATCH_ROWS)
-                made = dict(zip(new, zip(*(work(tokenizer, value) for value in batch.column(source)))))
-                yield pa.RecordBatch.from_arrays([pa.array(made[n], kinds[n]) if n in new else batch.column(n) for n in schema.names], names=schema.names)
-
-    return df.mapInArrow(run, schema)
+    return with_columns(df, source, new, lambda: partial(work, Tokenizer(ranks.value)))
 
 
 def encode(df: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """`df` with the token ids of each text."""
-    work = lambda tokenizer, text: (tokenizer.encode(text.as_py()),)
+    work = lambda tokenizer, texts: {ids_col: tokenizer.encode(texts)}
     return _with_columns(df.withColumn("_bytes", text_bytes(text_col)), ranks_path, "_bytes", {ids_col: T.ArrayType(T.IntegerType())}, work)
 
 
 def decode(df: DataFrame, ranks_path: str, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
     """`df` with the bytes that each array of token ids stands for."""
-    work = lambda tokenizer, ids: (tokenizer.decode(ids.values.to_numpy()) if ids.is_valid else b"",)
+    work = lambda tokenizer, arrays: {bytes_col: [tokenizer.decode(ids or []) for ids in arrays]}
     return _with_columns(df, ranks_path, ids_col, {bytes_col: T.BinaryType()}, work)
 
 
 def round_trip(df: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
     """`df` with `n_tokens`, `ids_sha256` (of the ids as little-endian unsigned 32-bit integers) and
     `decoded_sha256` of the bytes they decode to, in one pass that ships no ids."""
-
-    def work(tokenizer: Tokenizer, text: pa.Scalar) -> tuple[int, str, str]:
-        ids = tokenizer.encode(text.as_py())
-        return len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), hashlib.sha256(tokenizer.decode(ids)).hexdigest()
+    sha256 = lambda data: hashlib.sha256(data).hexdigest()
+
+    def work(tokenizer: Tokenizer, texts: list[bytes]) -> dict[str, list]:
+        rows = tokenizer.encode(texts)
+        return {
+            "n_tokens": [len(ids) for ids in rows],
+            "ids_sha256": [sha256(ids.astype("<u4").tobytes()) for ids in rows],
+            "decoded_sha256": [sha256(tokenizer.decode(ids.tolist())) for ids in rows],
+        }
 
     new = {"n_tokens": T.LongType(), "ids_sha256": T.StringType(), "decoded_sha256": T.StringType()}
     return _with_columns(df.withColumn("_bytes", text_bytes(text_col)), ranks_path, "_bytes", new, work)
