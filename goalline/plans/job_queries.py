@@ -22,6 +22,13 @@ def load_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_curated(spark, f"{root}/matches")
 
 
+def merge_match_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated matches with every delivered file merged in, read back."""
+    out = f"{fresh_dir(spark, 'merge')}/matches"
+    jobs.merge_match_deliveries(spark, match_results(spark, data_dir), match_feed(spark, data_dir), out, table="merged_matches")
+    return jobs.read_curated(spark, out)
+
+
 def feed_value_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that failed to parse during the curated load, read back from the
     quarantine folder written beside the table."""

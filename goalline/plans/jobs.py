@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from goalline.operators import cleaning, events, goals, reports
+from goalline.operators import cleaning, events, goals, merging, reports
 from goalline.schema import CORE_MATCH_SCHEMA, GOAL_COLUMNS, GOAL_SCHEMA, MATCH_COLUMNS, MATCH_SCHEMA
 from goalline.sources import files
 from goalline.sources.catalog import register_table, register_views
@@ -68,6 +68,27 @@ def load_matches_from_csv(spark: SparkSession, csv_path: str, out_path: str, tab
     return load_matches(spark, files.scan_csv_text(spark, csv_path, line_breaks=line_breaks), out_path, table, rejects_path)
 
 
+def merge_match_deliveries(spark: SparkSession, current: DataFrame, feed: DataFrame, out_path: str, table: str | None = None) -> dict:
+    """Bring the curated matches up to date with the raw rows of delivered files.
+
+    The merged table is written whole to `out_path`, a new folder, and `table` is pointed there
+    afterwards, so readers and a failed run keep the old one. Returns how many matches were added
+    and changed.
+    """
+    counts = Observation("merge_match_deliveries")
+    merged = merging.merge_matches(current, feed).observe(
+        counts, F.count_if(F.col("change") == "added").alias("added"), F.count_if(F.col("change") == "changed").alias("changed")
+    )
+    spark.createDataFrame([], MATCH_SCHEMA).write.mode("errorifexists").parquet(out_path)
+    files.write_partitioned(merged.drop("change"), out_path, "season")
+    result = {"path": out_path, **counts.get}
+    log.info("merge_match_deliveries: %(added)s matches added, %(changed)s changed", result)
+    if table:
+        register_table(spark, table, out_path, MATCH_SCHEMA, partition_by=["season"])
+        result["table"] = table
+    return result
+
+
 def refresh_snapshot(spark: SparkSession, feed: DataFrame, out_path: str, table: str) -> dict:
     """Zero-fill load into one gzip Parquet snapshot, recreate its table and
     run the load check. A failed check only warns."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goalline.sources.tables import match_results, table_path
 from goalline.storage import fresh_dir
-from goalline.streaming import archive, goals, routing, tallies
+from goalline.streaming import archive, goals, notifications, routing, tallies
 from goalline.streaming.sources import read_event_stream
 
 
@@ -68,6 +68,13 @@ def enrich_goal_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return goals.read_enriched_store(spark, f"{root}/goals_enriched", match_results(spark, data_dir))
 
 
+def goal_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One notification per goal of the stream, with the running score of its match."""
+    root = fresh_dir(spark, "notify")
+    _run(notifications.notify_goals(spark, goal_record_stream(spark, data_dir), f"{root}/notifications", f"{root}/_checkpoint"))
+    return notifications.read_notifications(spark, f"{root}/notifications")
+
+
 def _tally(spark: SparkSession, data_dir: str, build: Callable[[DataFrame], DataFrame], keys: list[str], name: str) -> DataFrame:
     root = fresh_dir(spark, name)
     tally = build(goal_record_stream(spark, data_dir))

@@ -93,6 +93,15 @@ GOAL_RECORD_FIELDS: list[tuple[str, str]] = [
 ]
 GOAL_RECORD_COLUMNS = [name for name, _ in GOAL_RECORD_FIELDS]
 
+# Score sheet of a played match.
+MATCH_SHEET_FIELDS: list[tuple[str, str]] = [
+    ("match_id", "bigint"),
+    ("date_utc", "timestamp_ntz"),
+    ("home_team_id", "int"),
+    ("away_team_id", "int"),
+    ("goals", "array<struct<minute: int, is_home: boolean, scorer: string, goal_type: string>>"),
+]
+
 # Columns of a raw match file, every value text; src_file names the file.
 FEED_COLUMNS = [
     "src_file", "match_id", "date_utc", "season", "home_team_id", "home_team",

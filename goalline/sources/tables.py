@@ -1,4 +1,4 @@
-"""Read the four football tables from a folder of Parquet files.
+"""Read the football tables from a folder of Parquet files.
 
 Each table is `<folder>/<name>.parquet` (a file or a folder of part files).
 Readers select the canonical columns by name and cast them to their canonical
@@ -16,6 +16,7 @@ from goalline.schema import (
     GOAL_FIELDS,
     GOAL_RECORD_FIELDS,
     MATCH_FIELDS,
+    MATCH_SHEET_FIELDS,
 )
 
 
@@ -55,3 +56,8 @@ def goal_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def goal_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goals stored earlier in the clean goal store, canonical goal columns."""
     return _conform(read_table(spark, data_dir, "goal_archive"), GOAL_FIELDS)
+
+
+def match_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score sheets, one row per played match with all its goals."""
+    return _conform(read_table(spark, data_dir, "match_sheets"), MATCH_SHEET_FIELDS)
