@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from goalline.llm import source_divergence
@@ -53,15 +54,31 @@ def rows() -> list[tuple]:
     return [*made, made[0], (900, None, "en", "silent"), (901, "", "fr", "a"), (902, "!!", "fr", "b"), (903, "alphaa " * 90000, "en", "long")]
 
 
-@pytest.mark.parametrize("limits", [(source_divergence.MAX_POSTINGS, source_divergence.MERGE_ROWS, source_divergence.TEXT_PART), (20, 7, 1000)])
-def test_values_match_a_plain_count(spark, rows, monkeypatch, limits):
-    for name, value in zip(("MAX_POSTINGS", "MERGE_ROWS", "TEXT_PART"), limits):
-        monkeypatch.setattr(source_divergence, name, value)
+def test_values_match_a_plain_count(spark, rows):
     documents = spark.createDataFrame([(*r, "other") for r in rows], "doc_id long, text string, lang string, source string, term string").repartition(3)
     found = source_divergence.compare_sources(documents, min_docs=5)
     result = [tuple(r) for r in found.select("lang", "source", "part", "item", "value", "rank").collect()]
     assert len(result) == len(set(result)) and set(result) == plain(rows, 5)
 
 
+def test_many_small_runs_add_up(rows, monkeypatch):
+    columns = [[r[i] or "" for r in rows] for i in (1, 2, 3)]
+    batches = pa.table(columns, names=["text", "lang", "source"]).to_batches(max_chunksize=10)
+
+    def frequencies() -> dict:
+        made = list(source_divergence.runs(iter(batches)))
+        postings = pa.Table.from_batches(made).sort_by([(name, "ascending") for name in ("lang", "term", "source")])
+        merged = [b.to_pylist() for b in source_divergence.merge_runs(5, iter(postings.to_batches(max_chunksize=3)))]
+        found = [tuple(row.values()) for rows in merged for row in rows]
+        assert len(found) == len({row[:3] for row in found})
+        return len(made), set(found)
+
+    _, whole = frequencies()
+    for name, value in {"MAX_POSTINGS": 20, "MERGE_ROWS": 7, "TEXT_PART": 1000}.items():
+        monkeypatch.setattr(source_divergence, name, value)
+    runs, cut = frequencies()
+    assert runs > 40 and cut == whole and len(whole) > 50
+
+
 def test_empty_table(spark):
     assert source_divergence.compare_sources(spark.createDataFrame([], "text string, lang string, source string")).count() == 0
