@@ -34,7 +34,7 @@ def expand_goals(m: DataFrame) -> DataFrame:
 
 def _iso_utc(ts: Column) -> Column:
     """TIMESTAMP_NTZ holding UTC as ISO-8601 text with a 'Z'."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return F.concat(F.replace(F.substring(ts.cast("string"), 1, 19), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def encode_events(goals: DataFrame, published_at: Column | None = None) -> DataFrame:

@@ -243,9 +243,10 @@ def goal_score_reconciliation(clean: DataFrame, m: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("goal_total"),
         )
     )
-    scores = m.filter(F.col("match_id").isNotNull()).groupBy("match_id").agg(
-        _agreed("fulltime_home").alias("score_home"),
-        _agreed("fulltime_away").alias("score_away"),
+    both = F.struct("fulltime_home", "fulltime_away")
+    agreed = F.when(F.min(both).eqNullSafe(F.max(both)), F.min(both))
+    scores = m.filter(F.col("match_id").isNotNull()).groupBy("match_id").agg(agreed.alias("score")).select(
+        "match_id", F.col("score.fulltime_home").alias("score_home"), F.col("score.fulltime_away").alias("score_away")
     )
     j = goals.join(scores.withColumn("_found", F.lit(True)), "match_id", "left")
     verdict = (

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goalline.sources.tables import match_results, table_path
 from goalline.storage import fresh_dir
-from goalline.streaming import archive, goals, notifications, routing, tallies
+from goalline.streaming import archive, delivery, goals, notifications, routing, tallies
 from goalline.streaming.sources import read_event_stream
+from goalline.streaming.store import read_newest
 
 
-def goal_record_stream(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
-    """The goal_records table of `data_dir` as a file stream."""
-    path = table_path(data_dir, "goal_records")
+def goal_record_stream(spark: SparkSession, data_dir: str, table: str = "goal_records", **options: str) -> DataFrame:
+    """A table of goal records in `data_dir` as a file stream."""
+    path = table_path(data_dir, table)
     if os.path.isdir(path):
         return read_event_stream(spark, path, **options)
     return read_event_stream(spark, data_dir.rstrip("/"), pathGlobFilter=os.path.basename(path), **options)
@@ -39,7 +40,7 @@ def _state_partitions(spark: SparkSession) -> int:
 
 def archive_goal_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "archive")
-    stream = goal_record_stream(spark, data_dir, maxBytesPerTrigger=archive.DELIVERY_MAX_BYTES)
+    stream = goal_record_stream(spark, data_dir, maxBytesPerTrigger=str(delivery.MAX_BYTES))
     _run(archive.archive_raw_events(stream, f"{root}/goals_raw", f"{root}/_checkpoint", interval=None))
     return archive.read_archive(spark, f"{root}/goals_raw")
 
@@ -83,8 +84,19 @@ def _tally(spark: SparkSession, data_dir: str, build: Callable[[DataFrame], Data
 
 
 def stream_goals_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Goal records and mean minute per league, kept current over the stream."""
-    return _tally(spark, data_dir, tallies.goals_by_league_tally, tallies.LEAGUE_KEYS, "goals_by_league")
+    """Goal records and mean minute per league, rewritten whole as the stream arrives."""
+    root = fresh_dir(spark, "goals_by_league")
+    tally = tallies.goals_by_league_tally(goal_record_stream(spark, data_dir))
+    _run(tallies.run_tally(tally, f"{root}/tally", f"{root}/_checkpoint", state_partitions=_state_partitions(spark), whole=True))
+    return read_newest(spark, f"{root}/tally", tally.schema)
+
+
+def buffered_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries of the backlog, closed by size or time, read back from their log."""
+    root = fresh_dir(spark, "delivery")
+    stream = goal_record_stream(spark, data_dir, "goal_backlog")
+    _run(delivery.deliver(spark, stream, f"{root}/archive", f"{root}/log", f"{root}/_checkpoint"))
+    return delivery.read_deliveries(spark, f"{root}/log")
 
 
 def stream_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from goalline.streaming.sources import read_event_stream, trigger_options
+from goalline.streaming.sources import trigger_options
 
-# Delivery buffer limits: a batch closes after this interval or this size.
 DELIVERY_INTERVAL = "300 seconds"
-DELIVERY_MAX_BYTES = str(5 * 1024 * 1024)
 
-RECORD_END = "\x1e\n"
-"""Ends a line of the archive: JSON text cannot hold this control character."""
+ESCAPE = "\x1e"
+"""Marks a line break inside a payload, or itself: JSON text cannot hold this control character."""
 
 
 def arrival_partitions(stream: DataFrame) -> list:
@@ -27,48 +25,34 @@ def arrival_partitions(stream: DataFrame) -> list:
     ]
 
 
+def archive_lines(stream: DataFrame) -> DataFrame:
+    """Payloads as lines of the archive, with their folders. Only line breaks and ESCAPE itself change."""
+    text = F.replace(F.coalesce("payload", F.lit("")), F.lit(ESCAPE), F.lit(f"{ESCAPE}s"))
+    return stream.select(F.replace(text, F.lit("\n"), F.lit(f"{ESCAPE}n")).alias("value"), *arrival_partitions(stream))
+
+
 def archive_raw_events(
     stream: DataFrame, path: str, checkpoint: str, interval: str | None = DELIVERY_INTERVAL
 ) -> StreamingQuery:
-    """Archive payloads byte for byte, one line per record, gzip-compressed.
+    """Archive payloads, one line per record, gzip-compressed.
 
     The file sink commits each batch atomically through its metadata log, so
-    a restart from the checkpoint neither loses nor repeats records. Lines end
-    in RECORD_END, so a payload may hold line breaks of its own.
+    a restart from the checkpoint neither loses nor repeats records.
     """
-    lines = stream.select(F.col("payload").alias("value"), *arrival_partitions(stream))
     return (
-        lines.writeStream.format("text")
-        .option("lineSep", RECORD_END)
+        archive_lines(stream).writeStream.format("text")
+        .option("lineSep", "\n")
         .option("compression", "gzip")
+        .option("path", path)
         .option("checkpointLocation", checkpoint)
         .partitionBy("year", "month", "day")
-        .outputMode("append")
         .trigger(**trigger_options(interval))
-        .start(path)
+        .start()
     )
 
 
-def buffered_delivery(
-    spark: SparkSession,
-    source: str,
-    path: str,
-    checkpoint: str,
-    interval: str | None = DELIVERY_INTERVAL,
-    max_bytes: str = DELIVERY_MAX_BYTES,  # bytes
-    **source_options: str,
-) -> StreamingQuery:
-    """Source folder to archive in batches closed at `interval` or `max_bytes`."""
-    stream = read_event_stream(spark, source, maxBytesPerTrigger=max_bytes, **source_options)
-    return archive_raw_events(stream, path, checkpoint, interval)
-
-
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archive read back: payload and its year, month, day folders."""
-    return (
-        spark.read.schema("value string, year string, month string, day string")
-        .format("text")
-        .option("lineSep", RECORD_END)
-        .load(path)
-        .select(F.col("value").alias("payload"), "year", "month", "day")
-    )
+    """The archive read back: payload byte for byte and its year, month, day folders."""
+    text = F.replace(F.replace("value", F.lit(f"{ESCAPE}n"), F.lit("\n")), F.lit(f"{ESCAPE}s"), F.lit(ESCAPE))
+    lines = spark.read.schema("value string, year string, month string, day string").format("text").option("lineSep", "\n").load(path)
+    return lines.select(text.alias("payload"), "year", "month", "day")

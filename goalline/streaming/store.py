@@ -40,13 +40,29 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         return spark.createDataFrame([], full)
 
 
-def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The row that the latest batch stored for each key."""
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], before: int | None = None) -> DataFrame:
+    """The row that the latest batch, of those `before` one where given, stored for each key."""
     rows = read_batches(spark, path, schema)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*schema.names), "batch_id").alias("_row"))
     return latest.select("_row.*")
 
 
+def replace_all(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Store a whole new version of a small table in place of the one before last, so readers
+    always find a complete one."""
+    versioned = rows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "slot": F.lit(batch_id % 2)})
+    versioned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(path)
+
+
+def read_newest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest version of a table kept by replace_all."""
+    rows = read_batches(spark, path, schema)
+    newest = rows.agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(F.broadcast(newest), "batch_id").select(*schema.names)
+
+
 def compact(current: DataFrame, path: str, part_cols: list[str] | None = None) -> None:
     """Start a new store at `path` from the current rows of an old one.
 

@@ -1,7 +1,8 @@
 """Live tallies over the goal stream, kept current as records arrive.
 
-Every tally runs in update mode: a batch appends the new figures of the keys it
-touched, and readers take each key's latest. All aggregations combine partially
+Tallies run in update mode: a batch appends the new figures of the keys it
+touched, and readers take each key's latest. The tally by league is small and is
+rewritten whole instead. All aggregations combine partially
 before the shuffle, so a heavily replayed match key does not gather its rows in
 one task.
 """
@@ -15,9 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from goalline.operators.goals import classify_records, parse_goal_records
 from goalline.streaming.sources import start, trigger_options
-from goalline.streaming.store import append_batch, read_latest
+from goalline.streaming.store import append_batch, read_latest, replace_all
 
-LEAGUE_KEYS = ["league"]
 ERROR_KEYS = ["arrival_date", "error_type"]
 INTAKE_KEYS = ["hour_start", "shard_id"]
 MATCH_KEYS = ["match_key"]
@@ -64,12 +64,14 @@ def match_goal_tally(stream: DataFrame) -> DataFrame:
 
 
 def run_tally(
-    tally: DataFrame, path: str, checkpoint: str, interval: str | None = None, state_partitions: int | None = None
+    tally: DataFrame, path: str, checkpoint: str, interval: str | None = None, state_partitions: int | None = None, whole: bool = False
 ) -> StreamingQuery:
-    """Keep a tally of the stream at `path`; the work of an update follows the keys it touched."""
+    """Keep a tally of the stream at `path`. The work of an update follows the keys it touched, unless the
+    `whole` tally is to be rewritten every time; that one is read with `read_newest`."""
+    store = replace_all if whole else append_batch
     writer = (
-        tally.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: append_batch(batch, batch_id, path))
+        tally.writeStream.outputMode("complete" if whole else "update")
+        .foreachBatch(lambda batch, batch_id: store(batch, batch_id, path))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(interval))
     )

@@ -195,20 +195,6 @@ def test_scan_csv_text_goes_by_header_name(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [("1", "A\nB", None), ("2", "C", None), ("3", "D", "S")]
 
 
-def test_buffered_delivery_archives_everything(spark, data_root, scratch):
-    import shutil
-
-    from goalline.streaming import archive
-
-    src = f"{scratch}/landing"
-    shutil.copytree(f"{data_root}/odd", src, ignore=lambda d, names: [n for n in names if n != "goal_records.parquet"])
-    q = archive.buffered_delivery(spark, src, f"{scratch}/raw", f"{scratch}/ck", interval=None)
-    q.awaitTermination()
-    got = archive.read_archive(spark, f"{scratch}/raw")
-    want = spark.read.parquet(f"{data_root}/odd/goal_records.parquet")
-    assert sorted(r.payload for r in got.collect()) == sorted(r.payload for r in want.collect())
-
-
 def test_discover_table_adds_columns_and_partitions(spark, scratch):
     from goalline.sources.catalog import discover_table
 

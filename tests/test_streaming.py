@@ -18,7 +18,7 @@ from goalline.schema import GOAL_COLUMNS
 from goalline.sources.tables import goal_records, match_results
 from goalline.streaming import archive, goals, routing, tallies
 from goalline.streaming.sources import read_event_stream
-from goalline.streaming.store import compact
+from goalline.streaming.store import compact, read_newest
 from tests.compare import normalized
 
 CUTS = [dt.datetime(2025, 11, 20), dt.datetime(2025, 12, 5), dt.datetime(2025, 12, 20)]
@@ -68,7 +68,7 @@ def test_stream_jobs(spark, data_root, landing, scratch):
             spark, _stream(spark, landing), f"{out}/clean", f"{out}/c3",
             matches=match_results(spark, f"{data_root}/odd"), enriched_path=f"{out}/enriched"),
         "league": lambda: tallies.run_tally(
-            tallies.goals_by_league_tally(_stream(spark, landing)), f"{out}/league", f"{out}/c4"),
+            tallies.goals_by_league_tally(_stream(spark, landing)), f"{out}/league", f"{out}/c4", whole=True),
         "errors": lambda: tallies.run_tally(
             tallies.error_counts_tally(_stream(spark, landing)), f"{out}/errors", f"{out}/c5"),
         "hourly": lambda: tallies.run_tally(
@@ -106,13 +106,13 @@ def _check_all(spark, data_root, landing, out, phase):
     assert normalized(enriched.collect()) == normalized(expected_enriched.collect()), phase
     # tallies against their batch forms
     for name, build, keys in [
-        ("league", tallies.goals_by_league_tally, tallies.LEAGUE_KEYS),
+        ("league", tallies.goals_by_league_tally, None),
         ("errors", tallies.error_counts_tally, tallies.ERROR_KEYS),
         ("hourly", tallies.hourly_intake_tally, tallies.INTAKE_KEYS),
         ("matches", tallies.match_goal_tally, tallies.MATCH_KEYS),
     ]:
         expected = build(records)
-        got = tallies.read_tally(spark, f"{out}/{name}", expected.schema, keys)
+        got = tallies.read_tally(spark, f"{out}/{name}", expected.schema, keys) if keys else read_newest(spark, f"{out}/{name}", expected.schema)
         assert normalized(got.collect()) == normalized(expected.collect()), (name, phase)
 
 
