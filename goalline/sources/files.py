@@ -70,17 +70,18 @@ def write_snapshot(df: DataFrame, path: str, compression: str = "gzip") -> None:
     df.write.mode("overwrite").option("compression", compression).parquet(path)
 
 
+EXPORT_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+NO_VALUE = "\x00"
+"""Read in place of a field with nothing in it, so that one with quoted empty text stays text."""
+
+
 def export_result(df: DataFrame, path: str, format: str = "csv", mode: str = "overwrite") -> None:
-    """Store a query result at `path` as files with a header (CSV by default)."""
-    writer = df.write.mode(mode).format(format)
-    if format == "csv":
-        writer = writer.option("header", True).option("escape", '"')
-    writer.save(path)
+    """Store a query result at `path` as files with a header (CSV by default). Text keeps its spaces
+    and line breaks; a NULL is an empty field, an empty text a quoted one."""
+    df.write.mode(mode).format(format).options(**EXPORT_CSV if format == "csv" else {}).save(path)
 
 
 def read_export(spark: SparkSession, path: str, schema, format: str = "csv") -> DataFrame:
     """Read back an exported result with its schema."""
-    reader = spark.read.format(format).schema(schema)
-    if format == "csv":
-        reader = reader.option("header", True).option("escape", '"')
-    return reader.load(path)
+    options = EXPORT_CSV | {"multiLine": True, "nullValue": NO_VALUE} if format == "csv" else {}
+    return spark.read.format(format).schema(schema).options(**options).load(path)

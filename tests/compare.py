@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["match_results", "match_feed", "goal_records", "goal_archive"]
+TABLES = ["match_results", "match_feed", "goal_records", "goal_archive", "match_sheets"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from goalline.operators import events
 from goalline.operators.goals import goal_score_reconciliation
 from goalline.schema import GOAL_COLUMNS, GOAL_RECORD_SCHEMA, GOAL_SCHEMA, MATCH_COLUMNS, MATCH_SCHEMA
+from goalline.sources import files
 from goalline.streaming import archive, delivery
 from goalline.streaming.sources import read_event_stream
 from tests.compare import normalized
@@ -72,3 +73,9 @@ def test_scores_that_disagree_in_part_are_unknown(spark):
     assert {r.match_id: (r.score_home, r.score_away, r.verdict) for r in found.collect()} == {
         1: (None, None, "score_unknown"), 2: (1, 0, "ok"), 3: (1, None, "score_unknown"), 4: (None, None, "match_missing")
     }
+
+
+def test_exported_text_returns_unchanged(spark, scratch):
+    rows = [(1, " a "), (2, "two\nlines, \"quoted\""), (3, ""), (4, None), (None, "x\\"), (5, "\r\n")]
+    files.export_result(spark.createDataFrame(rows, "n int, text string"), f"{scratch}/out")
+    assert set(map(tuple, files.read_export(spark, f"{scratch}/out", "n int, text string").collect())) == set(rows)
