@@ -137,7 +137,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str, block_bytes: int
         yield pa.Table.from_batches(held)
 
 
-def with_columns(df: DataFrame, source: str, new: dict[str, T.DataType], start: Callable[[], Callable]) -> DataFrame:
+def with_columns(df: DataFrame, source: str, new: dict[str, T.DataType], start: Callable[[], Callable], block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """`df` with the columns `new`. Every task calls `start` once for the function that makes them from
     the values of `source` in a block of rows."""
     kept = [f for f in df.schema.fields if f.name not in new and f.name != "_bytes"]
@@ -145,7 +145,7 @@ def with_columns(df: DataFrame, source: str, new: dict[str, T.DataType], start:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for block in text_blocks(batches, source):
+        for block in text_blocks(batches, source, block_bytes):
             made = work(block.column(source).to_pylist())
             columns = [pa.array(made[f.name], to_arrow_type(f.dataType)) if f.name in new else block.column(f.name) for f in schema.fields]
             yield from pa.table(columns, names=schema.names).to_batches()

@@ -37,6 +37,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 MAX_ARCS = 250_000
 MAX_PIECES = 150_000
 """Arcs and encoded pieces that a task keeps."""
+BLOCK_BYTES = 1 << 20
+"""Text or ids that a task works on at once; encoded pieces are kept from block to block."""
 DECODE_IDS = 4096
 NEVER = 1 << 40
 
@@ -170,7 +172,7 @@ class Tokenizer:
 def _with_columns(df: DataFrame, ranks_path: str, source: str, new: dict[str, T.DataType], work: Callable) -> DataFrame:
     """`df` with the columns `new`, which `work(tokenizer, values)` makes. The rank file is read once, here."""
     ranks = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    return with_columns(df, source, new, lambda: partial(work, Tokenizer(ranks.value)))
+    return with_columns(df, source, new, lambda: partial(work, Tokenizer(ranks.value)), BLOCK_BYTES)
 
 
 def encode(df: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
