@@ -2,7 +2,10 @@
 
 STAGES lists the steps in order. Each takes (spark, docs, data_dir), works on everything the
 step before kept, and returns a DataFrame that is written as Parquet and read again as the next
-one's input. All but the last return the columns of `documents`.
+one's input. All but the last return the columns of `documents`, whatever they are called.
+
+NULL and empty texts pass all stages unless the quality classifier rejects them; repeated rows of a
+document stay or go together.
 """
 
 from __future__ import annotations
@@ -15,12 +18,6 @@ from goalline.llm.tables import read
 from goalline.storage import materialize
 
 
-def _with_text(docs: DataFrame, text: str) -> DataFrame:
-    """Put the column `text` in place of the documents' text, and its length in `n_chars`."""
-    changed = docs.withColumn("text", F.col(text)).drop(text)
-    return changed.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else changed
-
-
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     weights = quality.fit(docs, quality.training_rows(read(spark, data_dir, "labels")))
@@ -28,8 +25,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove lines that many documents share from all but one of them."""
-    return _with_text(line_dedup.drop_repeated_lines(docs), "kept_text").select(*docs.columns)
+    """Remove lines that many documents share from all but one of them, and count `n_chars` anew."""
+    others = [name for name in docs.columns if name != "text"]
+    kept = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", F.struct(*others).alias("_others")))
+    columns = {name: F.col("_others")[name] for name in others} | {"text": F.col("kept_text")}
+    if "n_chars" in others:
+        columns["n_chars"] = F.char_length("kept_text").cast("long")
+    return kept.select(*(columns[name].alias(name) for name in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
