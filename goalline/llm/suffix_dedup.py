@@ -10,14 +10,14 @@ the corpus:
   `LENGTH` bytes. Equal strings have equal signatures, and neighbouring positions
   mostly share theirs, so a document falls into runs of about 30 positions.
 * A sketch over all runs drops those whose signature occurs once.
-* The bytes of the other runs travel to the shard of their signature, sorted by
-  document and position. A shard builds suffix arrays over bounded blocks by
-  Larsson-Sadakane refinement and takes common prefixes by Kasai's method; equal
-  strings of different blocks meet by binary search in the sorted strings of the
-  blocks before.
-
-Runs whose bytes are identical enter a suffix array once, so a passage copied into
-a third of all documents costs one entry and a row per copy.
+* Each task groups its other runs by their bytes. The earliest of equal ones stands for
+  all; the rest are known to repeat and travel without their bytes. A passage copied into
+  a third of all documents so reaches its shard once a task, not once a document.
+* The shard of a signature gets its runs in order of document and position. A run equal to
+  one before it repeats as a whole. Where a signature has several different runs, the shard
+  builds suffix arrays over bounded blocks by Larsson-Sadakane refinement and takes common
+  prefixes by Kasai's method. If the runs of one signature fill several blocks, equal strings
+  of different blocks meet by binary search in the sorted strings of the blocks before.
 
 Defined cases: a NULL text is empty; a NULL id sorts before all others; rows with the
 same id and text are one document and take nothing from each other.
@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,11 @@ from goalline.llm.tables import doc_key, read, text_bytes, total_bytes
 LENGTH = 100
 BLOCK_BYTES = 2 << 20
 """Text that one suffix array covers; a task needs about a hundred times as much memory."""
+GROUP_BYTES = 16 << 20
+"""Text that a task holds while it groups equal runs."""
+RUN_ROWS = 10_000
+RUN_COLUMNS = ["signature", "doc", "start", "version", "size", "loops", "bytes"]
+SPAN_COLUMNS = ["doc", "version", "first", "last"]
 
 
 def content_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -158,10 +164,10 @@ class Earlier:
             self.sorted.append(hashes)
 
 
-def repeated_starts(segments: list[bytes], length: int, earlier: Earlier) -> list[np.ndarray]:
+def repeated_starts(segments: list[bytes], length: int, earlier: Earlier, more: bool) -> list[np.ndarray]:
     """For each segment, in order of document and position: which of its string
     starts repeat a string that starts earlier. Every segment ends `length` - 1 bytes
-    after its last start, and identical segments are given once."""
+    after its last start. With `more` to come, `earlier` keeps this block's strings."""
     sizes = np.array([len(s) for s in segments], np.int64)
     text = np.frombuffer(b"".join(segments) + bytes(length), np.uint8)
     firsts = np.cumsum(sizes) - sizes
@@ -179,10 +185,12 @@ def repeated_starts(segments: list[bytes], length: int, earlier: Earlier) -> lis
     repeats = np.zeros(len(text), bool)
     later = np.concatenate(([False], group[1:] == group[:-1]))
     repeats[order[later]] = True
-    new = order[~later]
-    hashes = span_hashes(prefix_sums(BYTE_VALUES[text]), new, new + length)
-    repeats[new[earlier.holds(hashes)]] = True
-    earlier.add(hashes)
+    if more or earlier.sorted:
+        new = order[~later]
+        hashes = span_hashes(prefix_sums(BYTE_VALUES[text]), new, new + length)
+        repeats[new[earlier.holds(hashes)]] = True
+        if more:
+            earlier.add(hashes)
     return [repeats[a : a + n] for a, n in zip(firsts, counts)]
 
 
@@ -210,61 +218,98 @@ def remove_repeated_bytes(
     repeated = spark.sparkContext.broadcast(filled)
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups, size = {}, 0
+
+        def grouped():
+            rows = []
+            for data, (signature, loops, places) in groups.items():
+                first, *copies = sorted(set(places)) if len(places) > 1 else places
+                rows.append((signature, *first, len(data), loops, data))
+                # Copies need no shard; their own place spreads them over all tasks.
+                rows.extend((doc ^ start, doc, start, version, len(data), False, None) for doc, start, version in copies)
+            kinds = (*[pa.int64()] * 5, pa.bool_(), pa.binary())
+            for k in range(0, len(rows), RUN_ROWS):
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[k : k + RUN_ROWS]), kinds)], names=RUN_COLUMNS)
+
         for batch in batches:
-            for doc, version, text in zip(*batch.columns):
-                text = text.as_py()
-                keys, starts, ends, _ = content_runs(text, length)
+            for doc, version, text in zip(*(c.to_pylist() for c in batch.columns)):
+                keys, starts, ends, anchors = content_runs(text, length)
                 kept = repeated.value.may_repeat(keys)
-                keys, starts, ends = keys[kept], starts[kept], ends[kept]
-                if len(keys):
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(keys.view(np.int64)),
-                            pa.repeat(doc, len(keys)),
-                            pa.repeat(version, len(keys)),
-                            pa.array(starts),
-                            pa.array([text[a : b + length - 1] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary()),
-                        ],
-                        names=["signature", "doc", "version", "start", "bytes"],
-                    )
+                runs = keys[kept].view(np.int64), starts[kept], ends[kept] + length - 1, anchors[kept] > 1
+                for signature, start, end, loops in zip(*(x.tolist() for x in runs)):
+                    data = text[start:end]
+                    group = groups.get(data)
+                    if group is None:
+                        groups[data] = signature, loops, [(doc, start, version)]
+                        size += len(data) + 200
+                    else:
+                        group[2].append((doc, start, version))
+                        size += 100
+                if size >= GROUP_BYTES:
+                    yield from grouped()
+                    groups, size = {}, 0
+        yield from grouped()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earlier = Earlier()
-        rows, distinct, size, before = [], {}, 0, None
-
-        def solve():
-            flags = repeated_starts(list(distinct), length, earlier)
-            out = []
-            seen = set()
-            for doc, version, start, k, n in rows:
-                if k not in seen:
-                    seen.add(k)
-                    for a, b in zip(*(x.tolist() for x in flag_runs(flags[k]))):
-                        out.append((doc, version, start + a, start + b + length - 1))
-                else:
-                    out.append((doc, version, start, start + n))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["doc", "version", "first", "last"])
+        block, block_size = [], 0  # runs for the next suffix array
+        group, group_size, loops = {}, 0, False  # different runs of the signature at hand
+        now = before = None
+        found = []
+
+        def solve(more):
+            flags = repeated_starts([data for data, _ in block], length, earlier, more)
+            for (_, (doc, start, version)), repeats in zip(block, flags):
+                found.extend((doc, version, start + a, start + b + length - 1) for a, b in zip(*(x.tolist() for x in flag_runs(repeats))))
+            if not more:
+                earlier.sorted.clear()
+            block.clear()
+
+        def spans_found():
+            out = pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=SPAN_COLUMNS)
+            found.clear()
+            return out
 
         for batch in batches:
-            for doc, version, start, data in zip(*(batch.column(c).to_pylist() for c in ("doc", "version", "start", "bytes"))):
-                if (doc, version, start) == before:
-                    continue  # a repeated row of the same document
-                before = doc, version, start
-                if data not in distinct:
-                    distinct[data] = len(distinct)
-                    size += len(data)
-                rows.append((doc, version, start, distinct[data], len(data)))
-                if size >= block_bytes or len(rows) >= block_bytes // 32:
-                    yield from solve()
-                    rows, distinct, size = [], {}, 0
-        if rows:
-            yield from solve()
+            copies = batch.filter(pc.is_null(batch.column("bytes")))
+            if len(copies):
+                last = pc.add(copies.column("start"), copies.column("size"))
+                yield pa.RecordBatch.from_arrays([*(copies.column(c) for c in ("doc", "version", "start")), last], names=SPAN_COLUMNS)
+            runs = batch.filter(pc.is_valid(batch.column("bytes")))
+            for signature, doc, start, version, size, loop, data in zip(*(c.to_pylist() for c in runs.columns)):
+                if signature != now:
+                    if len(group) > 1 or loops or earlier.sorted:
+                        block.extend(group.items())
+                        block_size += group_size
+                        if block_size >= block_bytes:
+                            solve(more=False)
+                            block_size = 0
+                    group, group_size, loops, now = {}, 0, False, signature
+                place = doc, start, version
+                if data not in group:
+                    group[data] = place
+                    group_size += size
+                    loops |= loop
+                    if group_size >= block_bytes:
+                        block.extend(group.items())
+                        solve(more=True)
+                        group, group_size, block_size = {}, 0, 0
+                elif place != before:  # else a repeated row of the same document
+                    found.append((doc, version, start, start + size))
+                before = place
+            if found:
+                yield spans_found()
+        if len(group) > 1 or loops or earlier.sorted:
+            block.extend(group.items())
+        if block:
+            solve(more=False)
+        if found:
+            yield spans_found()
 
     spans = (
-        texts.mapInArrow(suspects, "signature long, doc long, version long, start long, bytes binary")
+        texts.mapInArrow(suspects, "signature long, doc long, start long, version long, size long, loops boolean, bytes binary")
         .repartition("signature")
-        .sortWithinPartitions("doc", "start", "version")
+        .sortWithinPartitions("signature", "doc", "start", "version")
         .mapInArrow(find, "doc long, version long, first long, last long")
         .groupBy("doc", "version")
         .agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
