@@ -164,10 +164,42 @@ class Earlier:
             self.sorted.append(hashes)
 
 
+def sharing(hashes: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
+    """Which of `n` segments own a hash that occurs more than once."""
+    order = np.argsort(hashes)
+    ranked = hashes[order]
+    same = np.flatnonzero(ranked[1:] == ranked[:-1])
+    shares = np.zeros(n, bool)
+    shares[owners[order[same]]] = shares[owners[order[same + 1]]] = True
+    return shares
+
+
 def repeated_starts(segments: list[bytes], length: int, earlier: Earlier, more: bool) -> list[np.ndarray]:
     """For each segment, in order of document and position: which of its string
     starts repeat a string that starts earlier. Every segment ends `length` - 1 bytes
-    after its last start. With `more` to come, `earlier` keeps this block's strings."""
+    after its last start. With `more` to come, `earlier` keeps this block's strings.
+
+    Equal strings have equal hashes, so segments whose hashes are all single have no
+    repeats among each other and stay out of the suffix array.
+    """
+    sizes = np.array([len(s) for s in segments], np.int64)
+    counts = sizes - (length - 1)
+    owners = np.repeat(np.arange(len(segments)), counts)
+    starts = np.arange(len(owners)) + (owners * (length - 1))
+    sums = prefix_sums(BYTE_VALUES[np.frombuffer(b"".join(segments), np.uint8)])
+    hashes = span_hashes(sums, starts, starts + length)
+    flags = np.split(earlier.holds(hashes), np.cumsum(counts)[:-1])
+    if more:
+        earlier.add(hashes)
+    chosen = np.flatnonzero(sharing(hashes, owners, len(segments)))
+    if len(chosen):
+        for k, repeats in zip(chosen.tolist(), repeats_within([segments[k] for k in chosen], length)):
+            flags[k] = flags[k] | repeats
+    return flags
+
+
+def repeats_within(segments: list[bytes], length: int) -> list[np.ndarray]:
+    """Which string starts of each segment repeat one further to the front, by suffix array."""
     sizes = np.array([len(s) for s in segments], np.int64)
     text = np.frombuffer(b"".join(segments) + bytes(length), np.uint8)
     firsts = np.cumsum(sizes) - sizes
@@ -183,14 +215,7 @@ def repeated_starts(segments: list[bytes], length: int, earlier: Earlier, more:
     by = np.lexsort((order, group))
     order, group = order[by], group[by]
     repeats = np.zeros(len(text), bool)
-    later = np.concatenate(([False], group[1:] == group[:-1]))
-    repeats[order[later]] = True
-    if more or earlier.sorted:
-        new = order[~later]
-        hashes = span_hashes(prefix_sums(BYTE_VALUES[text]), new, new + length)
-        repeats[new[earlier.holds(hashes)]] = True
-        if more:
-            earlier.add(hashes)
+    repeats[order[1:][group[1:] == group[:-1]]] = True
     return [repeats[a : a + n] for a, n in zip(firsts, counts)]
 
 
