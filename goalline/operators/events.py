@@ -75,3 +75,32 @@ def publish_order(m: DataFrame, published_at: Column | None = None) -> DataFrame
     placed = m.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange("match_id", "_row")
     events = encode_events(expand_goals(placed), published_at)
     return events.sortWithinPartitions("match_id", F.col("is_home").desc(), "goal_number")
+
+
+def event_id() -> Column:
+    """Id of a numbered goal: match id, side and number within the side."""
+    return F.concat_ws(":", F.col("match_id"), F.when(F.col("is_home"), "H").otherwise("A"), F.col("goal_number"))
+
+
+def missing_goals(m: DataFrame, known: DataFrame) -> DataFrame:
+    """Goals that final scores demand and `known` (event_id, match_key) lacks, as in expand_goals, with
+    their `event_id`.
+
+    Left out are matches whose rows contradict each other in kick-off, team names or score, and those
+    with a known goal that has no number: nobody can tell which of the expected goals it is.
+    """
+    facts = F.struct("date_utc", "home_team", "away_team", "fulltime_home", "fulltime_away")
+    versions = m.groupBy("match_id").agg(F.min(facts).alias("first"), F.max(facts).alias("last"), F.min("status").alias("status"))
+    matches = versions.where(F.col("first").eqNullSafe(F.col("last"))).select("match_id", "first.*", "status")
+    matches = matches.where("fulltime_home is not null and fulltime_away is not null")
+
+    day = F.col("date_utc").cast("date").cast("string")
+    by_names = F.concat(F.lit("match_"), day, F.lit("_"), "home_team", F.lit("_"), "away_team")
+    keys = matches.select("match_id", F.explode(F.array(F.col("match_id").cast("string"), by_names)).alias("match_key"))
+    # A match's many goals shrink to the few different beginnings of their ids before they are joined.
+    numbered_for = F.regexp_extract("event_id", r"^(-?[0-9]+):[HA]:", 1)
+    owners = known.select("match_key", F.coalesce(numbered_for, F.lit("")).alias("owner")).distinct()
+    unclear = keys.join(owners, "match_key").where(F.col("owner") != F.col("match_id").cast("string")).select("match_id")
+
+    expected = expand_goals(matches.join(unclear, "match_id", "left_anti")).withColumn("event_id", event_id())
+    return expected.join(known.select("event_id").distinct(), "event_id", "left_anti")

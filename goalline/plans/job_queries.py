@@ -5,12 +5,13 @@ what the job stored, read back."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from goalline.operators import cleaning, reports
+from goalline.operators import cleaning, events, goals, reports
 from goalline.plans import jobs
 from goalline.schema import CORE_MATCH_COLUMNS
 from goalline.sources import files
-from goalline.sources.tables import goal_records, match_feed, match_results
+from goalline.sources.tables import goal_archive, goal_records, match_feed, match_results, match_sheets
 from goalline.storage import fresh_dir
 
 
@@ -29,6 +30,13 @@ def merge_match_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_curated(spark, out)
 
 
+def complete_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match table after its missing scores were filled in from the score sheets, read back."""
+    out = f"{fresh_dir(spark, 'scores')}/matches"
+    jobs.complete_match_scores(spark, match_results(spark, data_dir), match_sheets(spark, data_dir), out, table="completed_matches")
+    return jobs.read_curated(spark, out)
+
+
 def feed_value_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that failed to parse during the curated load, read back from the
     quarantine folder written beside the table."""
@@ -58,6 +66,18 @@ def publish_goal_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target).select("key", "match_id", "is_home", "goal_number", "value")
 
 
+def backfill_missing_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goals published because neither the goal records nor the goal store held them, read back."""
+    target = f"{fresh_dir(spark, 'backfill')}/goal_events"
+    stored = goal_archive(spark, data_dir).select("event_id", "match_key")
+    received = goals.parse_goal_records(goal_records(spark, data_dir)).select("event_id", "match_key")
+    jobs.backfill_missing_goals(match_results(spark, data_dir), stored.union(received), target)
+    names = F.from_json("value", "team string, opponent string")
+    return spark.read.parquet(target).select(events.event_id().alias("event_id"), "match_id", "is_home", "goal_number", names.alias("names")).select(
+        "event_id", "match_id", "is_home", "goal_number", "names.*"
+    )
+
+
 def register_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.register_report_views(spark, match_results(spark, data_dir))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from goalline.operators import cleaning, events, goals, merging, reports
+from goalline.operators import cleaning, events, goals, merging, reports, sheets
 from goalline.schema import CORE_MATCH_SCHEMA, GOAL_COLUMNS, GOAL_SCHEMA, MATCH_COLUMNS, MATCH_SCHEMA
 from goalline.sources import files
 from goalline.sources.catalog import register_table, register_views
@@ -89,6 +89,21 @@ def merge_match_deliveries(spark: SparkSession, current: DataFrame, feed: DataFr
     return result
 
 
+def complete_match_scores(spark: SparkSession, current: DataFrame, match_sheets: DataFrame, out_path: str, table: str | None = None) -> dict:
+    """Write the match table with missing final scores taken from the score sheets to `out_path`, a new
+    folder, then point `table` there. Returns how many rows were repaired."""
+    counts = Observation("complete_match_scores")
+    rows = sheets.complete_scores(current, match_sheets).observe(counts, F.count_if("repaired").alias("repaired"))
+    spark.createDataFrame([], MATCH_SCHEMA).write.mode("errorifexists").parquet(out_path)
+    files.write_partitioned(rows.drop("repaired"), out_path, "season")
+    result = {"path": out_path, **counts.get}
+    log.info("complete_match_scores: %(repaired)s rows repaired", result)
+    if table:
+        register_table(spark, table, out_path, MATCH_SCHEMA, partition_by=["season"])
+        result["table"] = table
+    return result
+
+
 def refresh_snapshot(spark: SparkSession, feed: DataFrame, out_path: str, table: str) -> dict:
     """Zero-fill load into one gzip Parquet snapshot, recreate its table and
     run the load check. A failed check only warns."""
@@ -146,6 +161,23 @@ def publish_goal_events(m: DataFrame, target: str, format: str = "parquet") -> d
     return result
 
 
+def backfill_missing_goals(m: DataFrame, known: DataFrame, target: str) -> dict:
+    """Append the goals that final scores demand and neither `known` (event_id, match_key) nor the stream
+    target holds to that target, in the form of publish_goal_events. Returns the number of goals
+    published; running it again publishes none."""
+    spark = m.sparkSession
+    form = events.encode_events(events.expand_goals(m))
+    spark.createDataFrame([], form.schema).write.mode("append").parquet(target)
+    published = spark.read.schema(form.schema).parquet(target).select(events.event_id().alias("event_id"), F.col("key").alias("match_key"))
+    sent = Observation("backfill_missing_goals")
+    missing = events.missing_goals(m, known.select("event_id", "match_key").union(published))
+    placed = missing.repartitionByRange("match_id").sortWithinPartitions("match_id", F.col("is_home").desc(), "goal_number")
+    events.encode_events(placed).observe(sent, F.count(F.lit(1)).alias("goals_published")).write.mode("append").parquet(target)
+    result = {"target": target, **sent.get}
+    log.info("backfill_missing_goals: %(goals_published)s goals published to %(target)s", result)
+    return result
+
+
 # --------------------------------------------------------------------------
 # Serving
 # --------------------------------------------------------------------------
