@@ -53,8 +53,8 @@ def test_repeated_bytes(documents, rows):
                 gone[at : at + 100] = True
             seen.add(part)
         expected[i] = bytes(b for b, g in zip(data, gone) if not g)
-    for block in (suffix_dedup.BLOCK_BYTES, 300):
-        found = suffix_dedup.remove_repeated_bytes(documents, block_bytes=block).collect()
+    for docs, block in ((documents, suffix_dedup.BLOCK_BYTES), (documents.repartition(7), 300)):
+        found = suffix_dedup.remove_repeated_bytes(docs, block_bytes=block).collect()
         assert len(found) == len(rows) + 1 and {r.doc_id: bytes(r.kept) for r in found} == expected
 
 
