@@ -66,7 +66,10 @@ def delivery_lag_by_shard(records: DataFrame, target_seconds: float = 300.0) ->
     goals = parse_goal_records(records, keep=["shard_id", "arrival_ts"]).filter(F.col("event_ts").isNotNull())
     late = _delay_seconds() > F.lit(target_seconds)
     return (
-        goals.groupBy(F.date_trunc("hour", "arrival_ts").cast("timestamp_ntz").alias("hour_start"), "shard_id")
+        goals.groupBy(F.window("arrival_ts", "1 hour").alias("hour"), "shard_id")
         .agg(F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late_records"))
-        .withColumn("late_share", F.col("late_records") / F.col("records"))
+        .select(
+            F.col("hour.start").alias("hour_start"), "shard_id", "records", "late_records",
+            (F.col("late_records") / F.col("records")).alias("late_share"),
+        )
     )

@@ -146,3 +146,15 @@ def test_delivery_lag_by_shard(spark, data_root):
     got = {(r.hour_start, r.shard_id): (r.records, r.late_records, r.late_share)
            for r in stream_health.delivery_lag_by_shard(records).collect()}
     assert got == {k: (n, late, late / n) for k, (n, late) in expected.items()}
+
+
+def test_arrival_hours_where_clocks_change(spark, data_root):
+    half_past = F.lit("2024-03-31 02:30:00").cast("timestamp_ntz")
+    records = goal_records(spark, f"{data_root}/sf0.001").withColumn("arrival_ts", half_past)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        hours = {str(r.hour_start) for r in stream_health.delivery_lag_by_shard(records).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert hours == {"2024-03-31 02:00:00"}
