@@ -32,7 +32,7 @@ def clean_goal_stream(
     year=/month= of the goal time, from good records of the stream.
 
     Late records are never dropped. The best row so far of each event id is kept in
-    streaming state; a batch appends that row for the events it touched, and readers
+    streaming state on disk, so memory stays flat as events grow; a batch appends that row for the events it touched, and readers
     take the earliest of an event's stored rows, whichever months they lie in. When
     `matches` and `enriched_path` are given, the same batches keep an enriched
     copy, joined with a match lookup built once before the stream starts (a
@@ -58,7 +58,7 @@ def clean_goal_stream(
         .outputMode("update")
         .trigger(**trigger_options(interval))
     )
-    return start(writer, state_partitions)
+    return start(writer, state_partitions, on_disk=True)
 
 
 def read_clean_store(spark: SparkSession, path: str) -> DataFrame:

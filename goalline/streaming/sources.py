@@ -33,18 +33,29 @@ def trigger_options(interval: str | None) -> dict:
     return {"processingTime": interval} if interval else {"availableNow": True}
 
 
-def start(writer: DataStreamWriter, state_partitions: int | None = None, path: str | None = None) -> StreamingQuery:
-    """Start a streaming query. A stateful query fixes its number of state
-    partitions from the session's shuffle setting when it first starts (later
-    restarts keep it), so `state_partitions`, when given, is applied just for
-    the start and the session setting is restored afterwards."""
-    if state_partitions is None:
-        return writer.start(path) if path else writer.start()
-    spark = SparkSession.getActiveSession()
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
+ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+"""Settings that keep a query's state on the executors' disks with a bounded cache, and store only
+each batch's changes in the checkpoint."""
+
+
+def start(writer: DataStreamWriter, state_partitions: int | None = None, path: str | None = None, on_disk: bool = False) -> StreamingQuery:
+    """Start a streaming query. A stateful query takes its number of state partitions and its kind
+    of state store from the session when it first starts (later restarts keep them), so
+    `state_partitions` and `on_disk`, for state that grows without end, are applied just for the
+    start and the session's settings are restored afterwards."""
+    settings = dict(ON_DISK) if on_disk else {}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    conf = SparkSession.getActiveSession().conf
+    old = {key: conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            conf.set(key, value)
         return writer.start(path) if path else writer.start()
     finally:
-        spark.conf.set(key, old)
+        for key, value in old.items():
+            conf.unset(key) if value is None else conf.set(key, value)

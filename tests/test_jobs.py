@@ -210,3 +210,21 @@ def test_discover_table_adds_columns_and_partitions(spark, scratch):
     assert "stadium" in table.columns and table.count() == 3
     assert {r.season for r in table.select("season").collect()} == {"2023/2024", "2024/2025"}
     assert table.filter("match_id = 3").first().stadium == "Park"
+
+
+def test_discover_table_widens_columns(spark, scratch):
+    from goalline.sources.catalog import discover_table
+
+    path = f"{scratch}/widened"
+    # Made-up deliveries for the test: attendance and rating outgrow their types, in old and new seasons.
+    for i, types in enumerate(["attendance int, rating float", "attendance int, rating float", "attendance bigint, rating double", "attendance int, rating double"]):
+        rows = [(i, 5_000_000_000 if "bigint" in types else 7, 0.5, f"202{i % 3}")]
+        spark.createDataFrame(rows, f"match_id bigint, {types}, season string").coalesce(1).write.mode("append").partitionBy("season").parquet(path)
+        table = discover_table(spark, "widened_test", path)
+        assert table.count() == i + 1
+    assert dict(table.dtypes) == {"match_id": "bigint", "attendance": "bigint", "rating": "double", "season": "string"}
+    assert [r.attendance for r in table.orderBy("match_id").collect()] == [7, 7, 5_000_000_000, 7]
+    assert [r.rating for r in table.collect()] == [0.5] * 4
+    spark.createDataFrame([(9, "many")], "match_id bigint, attendance string").write.parquet(f"{path}/season=2029")
+    with pytest.raises(ValueError, match="attendance"):
+        discover_table(spark, "widened_test", path)

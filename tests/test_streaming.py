@@ -119,6 +119,7 @@ def _check_all(spark, data_root, landing, out, phase):
 def test_clean_store_has_one_row_per_event(spark, landing, scratch):
     q = goals.clean_goal_stream(spark, _stream(spark, landing), f"{scratch}/clean", f"{scratch}/ck")
     q.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in q.lastProgress["stateOperators"][0]["customMetrics"])
     store = goals.read_clean_store(spark, f"{scratch}/clean")
     assert store.groupBy("event_id").count().filter("count > 1").count() == 0
     assert store.columns == GOAL_COLUMNS
