@@ -11,6 +11,9 @@ Two documents are linked when their sets of word shingles overlap by at least
 * Classes in one bucket are compared with one of them, then, while the bucket still holds
   different components, with the next 16, 256, ... members, those of small components first.
   That finds every link between components without listing all pairs of a group of copies.
+* After the first of these turns the classes still open are dealt anew, by the rarest shingles of each
+  set. Two sets that are similar enough always share one of those, while pages that only have a long
+  template in common don't, so such pages are not compared pair by pair.
 * A bitmap of each set holds the parity of its shingles in `PARITY_BITS` cells. Two sets differ
   in at least as many shingles as their bitmaps differ in bits, so pairs whose bitmaps are too
   far apart are left out before their sets are compared; no link is lost.
@@ -108,9 +111,31 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     )
 
 
+def _still_open(members: DataFrame) -> DataFrame:
+    """Members of the buckets that hold different components."""
+    open_ = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return members.join(open_, "bucket", "left_semi")
+
+
+def _by_rare_shingles(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The documents of `members` in one bucket for each of their rarest shingles.
+
+    Sets of n shingles that may leave out n - k of them share one of their first n - k + 1 in any
+    common order; here k is `similarity` percent of n, and the order is by frequency.
+    """
+    docs = materialize(members.select("doc", "n", "parity", "component").dropDuplicates(["doc"]), "near-open")
+    own = sets.join(docs, "doc", "left_semi").select("doc", F.xxhash64("shingles").alias("set"), F.explode("shingles").alias("bucket"))
+    counts = own.groupBy("bucket").agg(F.count("*").alias("docs"))
+    ranked = own.join(counts, "bucket").groupBy("doc", "set").agg(F.sort_array(F.collect_set(F.struct("docs", "bucket"))).alias("ranked"))
+    n = F.size("ranked")
+    rare = ranked.select("doc", F.explode(F.slice("ranked", 1, (n - F.ceil(n * similarity / 100) + 1).cast("int"))).alias("rare"))
+    dealt = rare.where("rare.docs > 1").select(F.col("rare.bucket").alias("bucket"), "doc").distinct()
+    return _still_open(dealt.join(docs, "doc").select("bucket", "doc", "n", "parity", "component"))
+
+
 def _linked(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Node and component of all that is linked. `members` holds bucket, doc, n, parity and component."""
-    components, hubs = None, 1
+    components, hubs, dealt_anew = None, 1, False
     order = Window.partitionBy("bucket").orderBy("peers", "doc")
     while True:
         peers = members.groupBy("bucket", "component").agg(F.count("*").alias("peers"))
@@ -133,11 +158,13 @@ def _linked(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
             .join(components.withColumnRenamed("node", "doc"), "doc", "left")
             .select("bucket", "doc", "n", "parity", F.coalesce("component", "doc").alias("component"))
         )
-        open_ = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members = materialize(rest.join(open_, "bucket", "left_semi"), "near-members")
+        members = materialize(_still_open(rest), "near-members")
+        hubs *= 16
+        if not dealt_anew and not members.isEmpty():
+            members = materialize(_by_rare_shingles(members, sets, similarity), "near-members")
+            hubs, dealt_anew = 1, True
         if members.isEmpty():
             return components
-        hubs *= 16
 
 
 def group_near_duplicates(

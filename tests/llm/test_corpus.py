@@ -97,6 +97,42 @@ def test_chains_of_links_are_one_group(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_groups_equal_those_of_all_pairs(spark):
+    pick = random.Random(8)
+    texts = []
+    for group in range(12):
+        base = prose(pick.choice((3, 12, 60, 150)), 700 + group).split()
+        for _ in range(8):
+            words = list(base)
+            for _ in range(pick.randrange(4)):
+                words[pick.randrange(len(words))] = f"edit{pick.randrange(9)}"
+            texts.append(" ".join(words))
+    sets = []
+    for text in texts:
+        words = text.lower().split()
+        sets.append({tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))})
+    expected = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if c == high else c for c in expected]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_dedup.group_near_duplicates(docs, words=4).orderBy("doc_id").collect()
+    assert [(r.component_id, r.n_shingles) for r in found] == [(c, len(s)) for c, s in zip(expected, sets)]
+
+
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, confirm = [], near_dedup._confirmed
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirm(pairs, *rest))
+    template = prose(1400, 5)
+    pages = [f"{template} {prose(550, 1000 + i)}" for i in range(300)]
+    pages.append(pages[7] + " end")
+    found = near_dedup.group_near_duplicates(spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string").repartition(4))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: 7 if i == 300 else i for i in range(301)}
+    assert sum(compared) < 10 * len(pages)
+
+
 def test_tokens_round_trip_and_match_the_public_library(documents, rows):
     import tiktoken
 
