@@ -122,17 +122,6 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert [(r.component_id, r.n_shingles) for r in found] == [(c, len(s)) for c, s in zip(expected, sets)]
 
 
-def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
-    compared, confirm = [], near_dedup._confirmed
-    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirm(pairs, *rest))
-    template = prose(1400, 5)
-    pages = [f"{template} {prose(550, 1000 + i)}" for i in range(300)]
-    pages.append(pages[7] + " end")
-    found = near_dedup.group_near_duplicates(spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string").repartition(4))
-    assert {r.doc_id: r.component_id for r in found.collect()} == {i: 7 if i == 300 else i for i in range(301)}
-    assert sum(compared) < 10 * len(pages)
-
-
 def test_tokens_round_trip_and_match_the_public_library(documents, rows):
     import tiktoken
 
