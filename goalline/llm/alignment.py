@@ -8,7 +8,8 @@ its tokens; an end that two neighbouring pieces share is recognised by its place
 stitches their tokens into one group.
 
 How many documents link a pair of tokens is counted over the whole corpus. Each block of documents
-keeps its pairs once and looks up only those, so no task holds the table of all pairs.
+keeps its pairs once and looks up only those, so no task holds the table of all pairs. Blocks are
+finished one at a time, so a task's memory doesn't depend on how many it gets.
 
 Defined cases: a text that is NULL or empty, or that either vocabulary does not return byte for
 byte, has no tokens; repeated rows count as documents of their own; extra columns are left out.
@@ -34,7 +35,7 @@ from goalline.llm.tables import read, text_bytes
 from goalline.storage import materialize
 
 PIECES_FILE = "piece_bpe_32k.model"
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 1 << 20
 """Text that a task aligns at once, unless a single text is longer."""
 PIECE_WORK = 1 << 18
 """Token ends that one piece of the merge path covers."""
@@ -154,11 +155,14 @@ def token_groups(
     return texts.mapInArrow(run, f"id {kind}, groups array<struct<a: array<int>, b: array<int>>>").withColumnRenamed("id", id_col)
 
 
-def _blocks(documents: DataFrame, vocabulary: str, pieces_path: str, id_col: str, text_col: str) -> DataFrame:
-    """One row for each block of documents: the figures of each document, the pairs linked anywhere in
-    the block with their number of documents, and for each document its pairs' places and links."""
+def _linked(documents: DataFrame, vocabulary: str, pieces_path: str, id_col: str, text_col: str) -> DataFrame:
+    """One row per document: its block, its figures, and the places of its pairs in the block's sorted
+    pairs with their links. A block's first row has the pairs linked anywhere in the block, each
+    with its number of documents."""
     encoder = _encoder(documents.sparkSession, vocabulary)
-    whole = lambda values: pa.array([values])
+
+    def lists(counts: np.ndarray, values: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), values)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
@@ -167,64 +171,57 @@ def _blocks(documents: DataFrame, vocabulary: str, pieces_path: str, id_col: str
             pairs, place = np.unique(found.a[found.link_a].astype(np.int64) << 32 | found.b[found.link_b], return_inverse=True)
             held, links = np.unique(found.link_doc * len(pairs) + place, return_counts=True)
             doc, place = np.divmod(held, max(len(pairs), 1))
-            ids = block.column("id").combine_chunks()
+            rows = block.num_rows
+            per_doc, first = np.bincount(doc, minlength=rows), len(pairs) * (np.arange(rows) == 0)
             columns = {
-                "block": pa.array([part << 32 | n], pa.int64()),
-                "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-                "n_a": whole(found.n_a), "n_b": whole(found.n_b), "n_groups": whole(found.n_groups), "n_links": whole(found.n_links),
-                "groups_sha256": whole([hashlib.sha256(text).hexdigest() if text else "" for text in found.group_texts()]),
-                "pairs": whole(pairs), "pair_docs": whole(np.bincount(place, minlength=len(pairs))),
-                "doc_pairs": whole(np.bincount(doc, minlength=len(ids))), "places": whole(place.astype(np.int32)), "links": whole(links.astype(np.int32)),
+                "block": np.full(rows, part << 32 | n), "id": block.column("id"),
+                "n_a": found.n_a, "n_b": found.n_b, "n_groups": found.n_groups, "n_links": found.n_links,
+                "groups_sha256": [hashlib.sha256(text).hexdigest() if text else "" for text in found.group_texts()],
+                "places": lists(per_doc, place.astype(np.int32)), "links": lists(per_doc, links.astype(np.int32)),
+                "pairs": lists(first, pairs), "pair_docs": lists(first, np.bincount(place, minlength=len(pairs))),
             }
-            yield pa.RecordBatch.from_pydict(columns)
+            yield from pa.table(columns).to_batches()
 
     texts = _texts(documents, id_col, text_col)
-    longs = ", ".join(f"{name} array<long>" for name in ("n_a", "n_b", "n_groups", "n_links"))
     return texts.mapInArrow(
         run,
-        f"block long, ids array<{texts.schema['id'].dataType.simpleString()}>, {longs}, groups_sha256 array<string>, "
-        "pairs array<long>, pair_docs array<long>, doc_pairs array<long>, places array<int>, links array<int>",
+        f"block long, id {texts.schema['id'].dataType.simpleString()}, n_a long, n_b long, n_groups long, n_links long, "
+        "groups_sha256 string, places array<int>, links array<int>, pairs array<long>, pair_docs array<long>",
     )
 
 
+def _add_counts(documents: pa.Table, known: pa.Table) -> pa.Table:
+    """The figures of one block's documents, given the corpus-wide counts of its pairs."""
+    known = known.sort_by("pairs")
+    places, links = (documents.column(name).combine_chunks() for name in ("places", "links"))
+    place, links = places.flatten().to_numpy(), links.flatten().to_numpy().astype(np.int64)
+    edges = np.append(0, np.cumsum(places.value_lengths().to_numpy()))
+    sums = {}
+    for name, source in (("n_best", "best"), ("count_sum", "docs")):
+        worth = known.column(source).to_numpy().astype(np.int64)
+        sums[name] = np.diff(np.append(0, np.cumsum(worth[place] * links))[edges])
+    return pa.table({name: sums[name] if name in sums else documents.column(name) for name in ["id", *FIGURES, "groups_sha256"]})
+
+
 def compare_tokens(
     documents: DataFrame, vocabulary: str, pieces_path: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Per document: its id, tokens of either vocabulary, groups and links; `count_sum`, over its links,
     of how many documents of the corpus link the same pair; `n_best`, the links to a token of `b` that
     no other exceeds in documents for their token of `a`; and a digest of the groups."""
-    blocks = materialize(_blocks(documents, vocabulary, pieces_path, id_col, text_col), "token-links")
-    pairs = blocks.select("block", F.inline(F.arrays_zip("pairs", "pair_docs")))
+    linked = materialize(_linked(documents, vocabulary, pieces_path, id_col, text_col), "token-links")
+    pairs = linked.select("block", F.inline(F.arrays_zip("pairs", "pair_docs")))
     counts = pairs.groupBy("pairs").agg(F.sum("pair_docs").alias("docs"))
     best = counts.groupBy(F.shiftright("pairs", 32).alias("a")).agg(F.max("docs").alias("most"))
     known = counts.join(best, F.shiftright("pairs", 32) == F.col("a")).select("pairs", "docs", (F.col("docs") == F.col("most")).alias("best"))
-    answers = (
-        pairs.join(known, "pairs")
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("pairs", "docs", "best"))).alias("known"))
-        .select("block", F.col("known.docs").alias("docs"), F.col("known.best").alias("best"))
-    )
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i].values for name in batch.schema.names if batch.column(name)[i].is_valid}
-                sums = {"n_best": np.zeros(len(row["ids"]), np.int64), "count_sum": np.zeros(len(row["ids"]), np.int64)}
-                if "docs" in row:
-                    place, links = row["places"].to_numpy(), row["links"].to_numpy()
-                    edges = np.append(0, np.cumsum(row["doc_pairs"].to_numpy()))
-                    for name, worth in (("n_best", row["best"].to_numpy(zero_copy_only=False)), ("count_sum", row["docs"].to_numpy())):
-                        sums[name] = np.diff(np.append(0, np.cumsum(worth[place] * links.astype(np.int64)))[edges])
-                figures = [row["ids"], *(row[n] for n in ("n_a", "n_b", "n_groups", "n_links")), *map(pa.array, sums.values()), row["groups_sha256"]]
-                yield pa.RecordBatch.from_arrays(figures, names=["id", *FIGURES, "groups_sha256"])
-
+    answers = pairs.join(known, "pairs").select(F.col("block").alias("asked_by"), "pairs", "docs", "best")
     kind = documents.schema[id_col].dataType.simpleString()
     figures = ", ".join(f"{name} long" for name in FIGURES)
     return (
-        blocks.drop("pairs", "pair_docs")
-        .join(answers, "block", "left")
-        .drop("block")
-        .mapInArrow(finish, f"id {kind}, {figures}, groups_sha256 string")
+        linked.drop("pairs", "pair_docs")
+        .groupBy("block")
+        .cogroup(answers.groupBy("asked_by"))
+        .applyInArrow(_add_counts, f"id {kind}, {figures}, groups_sha256 string")
         .withColumnRenamed("id", id_col)
     )
 

@@ -125,14 +125,17 @@ def encode_texts(texts: list[bytes], encode: Callable[[np.ndarray, np.ndarray],
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Table]:
-    """The rows of `batches` in tables of about `block_bytes` of text."""
+    """The rows of `batches` in tables of about `block_bytes` of text, whatever the batches hold."""
     held, size = [], 0
     for batch in batches:
-        held.append(batch)
-        size += batch.column(column).nbytes
-        if size >= block_bytes:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
+        rows = max(1, batch.num_rows * block_bytes // max(batch.column(column).nbytes, block_bytes))
+        for start in range(0, batch.num_rows, rows):
+            part = batch.slice(start, rows)
+            held.append(part)
+            size += part.column(column).nbytes
+            if size >= block_bytes:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
     if held:
         yield pa.Table.from_batches(held)
 

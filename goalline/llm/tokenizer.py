@@ -37,7 +37,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 MAX_ARCS = 250_000
 MAX_PIECES = 150_000
 """Arcs and encoded pieces that a task keeps."""
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 """Text or ids that a task works on at once; encoded pieces are kept from block to block."""
 DECODE_IDS = 4096
 NEVER = 1 << 40

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from goalline.llm import alignment, pair_index, pieces
@@ -133,3 +134,20 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert pair_index.digests(empty, pair_index.vocabulary_path()).count() == 0
     assert alignment.compare_tokens(empty, pair_index.vocabulary_path(), alignment.pieces_path()).count() == 0
+
+
+def test_large_batches_are_cut_into_blocks():
+    batch = pa.RecordBatch.from_pydict({"text": [b"x" * 1000] * 100 + [b"", None, b"y" * 9000]})
+    blocks = list(pieces.text_blocks(iter([batch, batch]), "text", 4000))
+    assert pa.concat_tables(blocks).equals(pa.Table.from_batches([batch, batch]))
+    assert max(block.column("text").nbytes for block in blocks) < 20_000
+
+
+def test_aligned_documents_are_stored_one_by_one(spark, monkeypatch):
+    stored, keep = [], alignment.materialize
+    monkeypatch.setattr(alignment, "materialize", lambda df, name: stored.append(keep(df, name)) or stored[-1])
+    rows = spark.createDataFrame([(i, None if i < 5 else f"match report {i}") for i in range(40)], "doc_id long, text string")
+    for documents in (rows.coalesce(1), rows.where("doc_id < 5")):
+        found = alignment.compare_tokens(documents, pair_index.vocabulary_path(), alignment.pieces_path())
+        assert found.where("n_links = 0").count() == 5
+        assert stored[-1].count() == found.count() == documents.count()
