@@ -15,6 +15,16 @@ from goalline.sources.tables import goal_archive, goal_records, match_results
 from tests import brute
 
 
+def test_elo_takes_few_sweeps_over_many_blocks(spark, data_root, monkeypatch):
+    m = match_results(spark, f"{data_root}/sf0.001")
+    expected = {tuple(r) for r in ratings.team_elo_ratings(m).collect()}
+    written, keep = [], ratings.materialize
+    monkeypatch.setattr(ratings, "materialize", lambda df, name: written.append(name) or keep(df, name))
+    monkeypatch.setattr(ratings, "BLOCK_SIDES", 200)
+    assert {tuple(r) for r in ratings.team_elo_ratings(m).collect()} == expected
+    assert len(written) < 30
+
+
 def test_elo_matches_sequential_fold(spark, data_root):
     m = match_results(spark, f"{data_root}/sf0.001")
     rows = [r.asDict() for r in m.collect()]
