@@ -38,6 +38,15 @@ def _state_partitions(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+TASK_BYTES = 32 << 20
+"""Stored input that one task of a batch gets, about, where rows are sorted by event."""
+
+
+def _bounded_batches(spark: SparkSession) -> dict[str, str]:
+    """Source options that grow the number of batches with the input, not the tasks of a batch."""
+    return {"maxBytesPerTrigger": str(TASK_BYTES * spark.sparkContext.defaultParallelism)}
+
+
 def archive_goal_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "archive")
     stream = goal_record_stream(spark, data_dir, maxBytesPerTrigger=str(delivery.MAX_BYTES))
@@ -54,7 +63,7 @@ def route_goal_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_goal_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "clean")
-    _run(goals.clean_goal_stream(spark, goal_record_stream(spark, data_dir), f"{root}/goals_clean",
+    _run(goals.clean_goal_stream(spark, goal_record_stream(spark, data_dir, **_bounded_batches(spark)), f"{root}/goals_clean",
                                  f"{root}/_checkpoint", state_partitions=_state_partitions(spark)))
     return goals.read_clean_store(spark, f"{root}/goals_clean")
 
@@ -62,7 +71,7 @@ def clean_goal_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_goal_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "enrich")
     _run(goals.clean_goal_stream(
-        spark, goal_record_stream(spark, data_dir), f"{root}/goals_clean", f"{root}/_checkpoint",
+        spark, goal_record_stream(spark, data_dir, **_bounded_batches(spark)), f"{root}/goals_clean", f"{root}/_checkpoint",
         matches=match_results(spark, data_dir), enriched_path=f"{root}/goals_enriched",
         state_partitions=_state_partitions(spark),
     ))

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from goalline.operators import goals as g
+from goalline.plans import stream_queries
 from goalline.plans.jobs import with_goal_month
 from goalline.schema import GOAL_COLUMNS
 from goalline.sources.tables import goal_records, match_results
@@ -152,3 +153,14 @@ def test_stores_without_good_records_are_empty(spark, data_root, tmp_path):
                             matches=matches, enriched_path=f"{tmp_path}/enriched").awaitTermination()
     assert goals.read_clean_store(spark, f"{tmp_path}/clean").isEmpty()
     assert goals.read_enriched_store(spark, f"{tmp_path}/enriched", matches).isEmpty()
+
+
+def test_clean_stream_takes_a_large_table_in_several_batches(spark, data_root, scratch, monkeypatch):
+    records = goal_records(spark, f"{data_root}/sf0.001")
+    records.repartition(4).write.parquet(f"{scratch}/goal_records.parquet")
+    monkeypatch.setattr(stream_queries, "TASK_BYTES", 1, raising=False)
+    found = stream_queries.clean_goal_stream(spark, scratch)
+    expected = g.clean_goals(g.parse_goal_records(records)).select(*found.columns)
+    assert normalized(found.collect()) == normalized(expected.collect())
+    batches = {name.split("batch_id=")[1].split("/")[0] for name in found.inputFiles()}
+    assert len(batches) == 4
